@@ -1,0 +1,223 @@
+"""Independent DuckDB statements of what several queries return.
+
+Each constant computes one query's result over the source tables registered
+as views under their own names, at the queries' default parameters.  They are
+checks of the Spark plans, written the plain relational way.
+"""
+
+CUT = "TIMESTAMP '2025-01-01 00:00:00'"
+CUT_DAY = "DATE '2025-01-01'"
+TRAIN_CUT = "TIMESTAMP '2024-01-01 00:00:00'"
+TRAIN_DAY = "DATE '2024-01-01'"
+NOW_DAY = "DATE '2026-01-01'"
+
+
+def _active(cut: str, day: str) -> str:
+    """CTEs: q = qualifying loads to the cut, r = last 210 days, act = active accounts."""
+    return f"""
+q AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY load_id) AS rn FROM loads
+                 WHERE party_type = 1 AND status_category = 2 AND amount > 1 AND ts <= {cut})
+  WHERE rn = 1),
+r AS (SELECT * FROM q WHERE date_diff('day', CAST(ts AS DATE), {day}) BETWEEN 0 AND 210),
+act AS (
+  SELECT p.account_id, p.first_load_at, p.country, p.signup_vertical
+  FROM parties p
+  WHERE p.party_type = 1 AND p.is_receiver AND p.registered_at <= {cut}
+    AND p.first_load_at <= {cut}
+    AND p.account_id IN (SELECT account_id FROM r))"""
+
+
+ACTIVE_LOAD_FEATURES_SQL = f"""
+WITH {_active(CUT, CUT_DAY)}
+SELECT r.account_id, max(ts) AS last_load_at,
+  date_diff('hour', min(ts), {CUT}) AS hours_since_first,
+  date_diff('hour', max(ts), {CUT}) AS hours_since_last,
+  count(*) AS load_count, CAST(sum(amount) AS DOUBLE) AS load_sum,
+  coalesce(stddev_samp(CAST(amount AS DOUBLE)), -1) AS load_sd,
+  exp(avg(ln(abs(CAST(amount AS DOUBLE)) + 1))) AS load_geomean,
+  coalesce(stddev_samp(CAST(amount AS DOUBLE)) / (abs(avg(CAST(amount AS DOUBLE))) + 1), -1)
+    AS load_cv,
+  CAST(max(amount) AS DOUBLE) AS load_max,
+  count(*) FILTER (WHERE payer_country IS NOT NULL AND payee_country IS NOT NULL
+                   AND payer_country <> payee_country) AS cross_country_count,
+  count(DISTINCT date_trunc('month', ts)) AS active_months,
+  count(*) FILTER (WHERE request_id IS NOT NULL) AS request_count,
+  coalesce(CAST(sum(amount) FILTER (WHERE request_id IS NOT NULL) AS DOUBLE), 0) AS request_sum
+FROM r JOIN act USING (account_id)
+GROUP BY r.account_id
+"""
+
+VALUE_TIER_SQL = f"""
+WITH {_active(CUT, CUT_DAY)},
+last AS (SELECT account_id, max(ts) AS m FROM r GROUP BY account_id)
+SELECT a.account_id,
+  CAST(coalesce(max(r.value_segment), -1) AS INTEGER) AS value_segment,
+  CAST(coalesce(max(r.tier), -1) AS INTEGER) AS tier
+FROM act a JOIN last l USING (account_id)
+JOIN r ON r.account_id = a.account_id AND r.ts = l.m
+GROUP BY a.account_id
+"""
+
+TRAILING_REVENUE_SQL = f"""
+WITH {_active(CUT, CUT_DAY)},
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1 AND date_diff('day', CAST(ts AS DATE), {CUT_DAY}) BETWEEN 1 AND 365)
+SELECT a.account_id,
+  greatest(coalesce(CAST((SELECT sum(amount) FROM f WHERE f.account_id = a.account_id)
+                         AS DOUBLE), 0), 0) AS trailing_revenue
+FROM act a
+"""
+
+LTV_LABEL_SQL = f"""
+WITH {_active(CUT, CUT_DAY)},
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1 AND date_diff('day', {CUT_DAY}, CAST(ts AS DATE)) BETWEEN 1 AND 365)
+SELECT a.account_id,
+  greatest(coalesce(CAST((SELECT sum(amount) FROM f WHERE f.account_id = a.account_id)
+                         AS DOUBLE), 0), 0) AS y
+FROM act a
+"""
+
+CHURN_LABEL_SQL = f"""
+WITH {_active(CUT, CUT_DAY)}
+SELECT a.account_id,
+  CASE WHEN EXISTS (SELECT 1 FROM loads l WHERE l.account_id = a.account_id
+                    AND l.party_type = 1 AND l.status_category = 2 AND l.amount > 1
+                    AND date_diff('day', {CUT_DAY}, CAST(l.ts AS DATE)) BETWEEN 1 AND 90)
+       THEN 0 ELSE 1 END AS churn_90
+FROM act a
+"""
+
+VOLUME_AND_NEXT_YEAR_REVENUE_SQL = f"""
+WITH {_active(TRAIN_CUT, TRAIN_DAY)},
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1 AND date_diff('day', {TRAIN_DAY}, CAST(ts AS DATE)) BETWEEN 1 AND 365),
+y AS (SELECT account_id, sum(amount) AS s FROM f GROUP BY account_id)
+SELECT r.account_id, count(*) AS load_count, CAST(sum(r.amount) AS DOUBLE) AS load_sum,
+  exp(avg(ln(abs(CAST(r.amount AS DOUBLE)) + 1))) AS load_geomean,
+  coalesce(stddev_samp(CAST(r.amount AS DOUBLE)) / (abs(avg(CAST(r.amount AS DOUBLE))) + 1), -1)
+    AS load_cv,
+  greatest(coalesce(CAST(any_value(y.s) AS DOUBLE), 0), 0) AS y
+FROM r JOIN act USING (account_id) LEFT JOIN y USING (account_id)
+GROUP BY r.account_id
+"""
+
+STORE_FEATURES_SQL = f"""
+WITH {_active(CUT, CUT_DAY)},
+s AS (SELECT * FROM storefronts WHERE created_at <= {CUT})
+SELECT a.account_id, count(s.store_id) AS store_count,
+  count(s.store_id) FILTER (WHERE date_diff('day', CAST(s.created_at AS DATE), {CUT_DAY})
+                            BETWEEN 0 AND 30) AS recent_store_count,
+  coalesce(date_diff('day', CAST(max(s.created_at) AS DATE), {CUT_DAY}), -1) AS days_since_newest,
+  coalesce(date_diff('day', CAST(min(s.created_at) AS DATE), {CUT_DAY}), -1) AS days_since_oldest
+FROM act a LEFT JOIN s USING (account_id)
+GROUP BY a.account_id
+"""
+
+CONVERSION_FEATURES_SQL = f"""
+WITH {_active(CUT, CUT_DAY)},
+m AS (SELECT DISTINCT movement_id, payer_id, amount FROM movements
+      WHERE kind = 'conversion' AND ts <= {CUT} AND amount IS NOT NULL
+        AND date_diff('day', CAST(ts AS DATE), {CUT_DAY}) BETWEEN 0 AND 210)
+SELECT a.account_id, coalesce(CAST(sum(m.amount) AS DOUBLE), 0) AS conversion_sum,
+  count(m.movement_id) AS conversion_count,
+  coalesce(exp(avg(ln(abs(CAST(m.amount AS DOUBLE)) + 1))), 0) AS conversion_geomean
+FROM act a LEFT JOIN m ON m.payer_id = a.account_id
+GROUP BY a.account_id
+"""
+
+NEW_ACCOUNT_POPULATION_SQL = f"""
+WITH {_active(CUT, CUT_DAY)}
+SELECT a.account_id, date_diff('day', CAST(a.first_load_at AS DATE), {CUT_DAY}) AS tenure
+FROM act a
+WHERE date_diff('day', CAST(a.first_load_at AS DATE), {CUT_DAY}) <= 90
+  AND NOT EXISTS (SELECT 1 FROM score_history h WHERE h.account_id = a.account_id)
+"""
+
+AGE_YEARS_SQL = f"""
+SELECT account_id,
+  CAST(CASE WHEN birth_date IS NULL THEN -1
+            WHEN year({CUT_DAY}) - year(birth_date) >= 120 THEN -1
+            WHEN year({CUT_DAY}) - year(birth_date) < 0 THEN -1
+            ELSE year({CUT_DAY}) - year(birth_date) END AS INTEGER) AS age_years
+FROM parties
+"""
+
+LOADS_QUALITY_REPORT_SQL = """
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS rows,
+  count(DISTINCT load_id) AS distinct_loads,
+  count(load_id) - count(DISTINCT load_id) AS repeated_rows,
+  count(*) FILTER (WHERE amount IS NULL) AS null_amount,
+  count(*) FILTER (WHERE status_category IS NULL) AS null_status,
+  count(*) FILTER (WHERE NOT coalesce(party_type = 1 AND status_category = 2 AND amount > 1,
+                                      false)) AS non_qualifying,
+  count(*) FILTER (WHERE recorded_at > ts + INTERVAL 24 HOURS) AS late_rows
+FROM loads GROUP BY 1
+"""
+
+SCORE_HISTORY_AUDIT_SQL = """
+SELECT CAST(scored_at AS DATE) AS score_day, count(*) AS rows,
+  count(DISTINCT account_id) AS accounts,
+  count(*) - count(DISTINCT (account_id, scored_at)) AS rerun_rows,
+  avg(ltv) AS mean_ltv, count(*) FILTER (WHERE churn IS NULL) AS null_churn,
+  count(DISTINCT model_label) AS model_labels
+FROM score_history GROUP BY 1
+"""
+
+REALIZED_BACKTEST_SQL = f"""
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id
+             ORDER BY scored_at DESC, updated_at DESC, ltv DESC) AS rn
+    FROM score_history
+    WHERE date_diff('day', CAST(scored_at AS DATE), {NOW_DAY}) BETWEEN 365 AND 485)
+  WHERE rn = 1),
+f AS (SELECT DISTINCT fee_id, account_id, ts, amount FROM fees)
+SELECT s.account_id, s.scored_at, coalesce(s.vertical, 'Unknown') AS vertical,
+  s.ltv AS predicted,
+  greatest(coalesce(CAST((SELECT sum(f.amount) FROM f WHERE f.account_id = s.account_id
+      AND date_diff('day', CAST(s.scored_at AS DATE), CAST(f.ts AS DATE)) BETWEEN 1 AND 365)
+      AS DOUBLE), 0), 0) AS actual
+FROM s
+"""
+
+TOTAL_METRICS_SQL = f"""
+WITH b AS ({REALIZED_BACKTEST_SQL}),
+g AS (SELECT vertical AS group_name, predicted, actual FROM b
+      UNION ALL SELECT 'All', predicted, actual FROM b),
+t AS (SELECT group_name, sum(predicted) AS sum_predicted, sum(actual) AS sum_actual
+      FROM g GROUP BY group_name)
+SELECT group_name, sum_predicted, sum_actual,
+  CASE WHEN sum_actual <> 0 THEN 100 * sum_predicted / sum_actual END AS predicted_pct,
+  CASE WHEN (SELECT sum_actual FROM t WHERE group_name = 'All') <> 0
+       THEN 100 * sum_actual / (SELECT sum_actual FROM t WHERE group_name = 'All') END
+    AS actual_share
+FROM t
+"""
+
+UPSERT_LATEST_SCORES_SQL = """
+SELECT account_id, scored_at, updated_at, ltv, churn, model_label, vertical, tenure_days
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+             ORDER BY scored_at DESC, updated_at DESC, ltv DESC NULLS LAST) AS rn
+      FROM score_history)
+WHERE rn = 1
+"""
+
+ORACLES = {
+    "active_load_features": ACTIVE_LOAD_FEATURES_SQL,
+    "value_tier": VALUE_TIER_SQL,
+    "trailing_revenue": TRAILING_REVENUE_SQL,
+    "ltv_label": LTV_LABEL_SQL,
+    "churn_label": CHURN_LABEL_SQL,
+    "volume_and_next_year_revenue": VOLUME_AND_NEXT_YEAR_REVENUE_SQL,
+    "store_features": STORE_FEATURES_SQL,
+    "conversion_features": CONVERSION_FEATURES_SQL,
+    "new_account_population": NEW_ACCOUNT_POPULATION_SQL,
+    "age_years": AGE_YEARS_SQL,
+    "loads_quality_report": LOADS_QUALITY_REPORT_SQL,
+    "score_history_audit": SCORE_HISTORY_AUDIT_SQL,
+    "realized_backtest": REALIZED_BACKTEST_SQL,
+    "total_metrics": TOTAL_METRICS_SQL,
+    "upsert_latest_scores": UPSERT_LATEST_SCORES_SQL,
+}

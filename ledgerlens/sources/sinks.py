@@ -27,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def write_marker(spark: SparkSession, folder: str) -> None:
     fs, p = _hadoop_fs(spark, folder.rstrip("/") + "/" + MARKER)
     fs.create(p, True).close()
@@ -46,6 +51,12 @@ def committed_runs(spark: SparkSession, table: str) -> list[str]:
     return sorted(runs)
 
 
+def time_ordered_id() -> str:
+    """Run id that sorts by creation time."""
+    import time
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def append_run(df: DataFrame, table: str, run_id: str | None = None) -> str:
     """Append ``df`` as one run of ``table``; visible only once the marker exists.
 
@@ -53,7 +64,7 @@ def append_run(df: DataFrame, table: str, run_id: str | None = None) -> str:
     own partition), so a retried job never duplicates rows.
     """
     spark = df.sparkSession
-    run_id = run_id or uuid.uuid4().hex
+    run_id = run_id or time_ordered_id()
     folder = f"{table.rstrip('/')}/run_id={run_id}"
     df.write.mode("overwrite").parquet(folder)
     write_marker(spark, folder)
