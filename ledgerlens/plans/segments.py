@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import measures as M
 from ledgerlens.operators.bins import bins_from_edges, edge_arrays, assign_bin, quantile_edges
-from ledgerlens.operators.ordered import ordered_running
+from ledgerlens.operators.ordered import checkpointed, ordered_running
 from ledgerlens.plans.loads import active_load_frame, churn_label_frame, lifetime_load_frame
 from ledgerlens.plans.population import DEFAULT_CUT, TRAIN_CUT, active_ids
 from ledgerlens.plans.profile import tenure_band_frame
@@ -209,7 +209,7 @@ def jitter_feature(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
 
 def quantile_bins_frame(src, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS, k: int = 10):
     seg = assign_segments_frame(src, cut, min_rows).select("account_id", "segment")
-    rows = seg.join(trailing_revenue_frame(src, cut), "account_id")
+    rows = checkpointed(seg.join(trailing_revenue_frame(src, cut), "account_id"))
     edges = quantile_edges(rows, "segment", "trailing_revenue", k, tiebreak="account_id")
     bins = bins_from_edges(edges, "segment")
     binned = assign_bin(rows, edge_arrays(edges, "segment"), "segment", "trailing_revenue")
