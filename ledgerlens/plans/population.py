@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import age_window, ts_lit
-from ledgerlens.sources.tables import distinct_events
+from ledgerlens.sources.tables import distinct_events, memoized
 
 DEFAULT_CUT = "2025-01-01 00:00:00"
 TRAIN_CUT = "2024-01-01 00:00:00"
@@ -31,21 +31,37 @@ def eligible_parties(src, cut) -> DataFrame:
 
 def qualifying_loads(src, cut, window: tuple[int, int] | None = None,
                      up_to_cut: bool = True) -> DataFrame:
-    loads = src.loads.where((F.col("party_type") == 1) & (F.col("status_category") == 2)
-                            & (F.col("amount") > 1))
-    if up_to_cut:
-        loads = loads.where(F.col("ts") <= ts_lit(cut))
-    if window is not None:
-        loads = loads.where(age_window("ts", cut, window[0], window[1]))
-    return distinct_events(loads, "load_id")
+    def build(win):
+        loads = src.loads.where((F.col("party_type") == 1) & (F.col("status_category") == 2)
+                                & (F.col("amount") > 1))
+        if up_to_cut:
+            loads = loads.where(F.col("ts") <= ts_lit(cut))
+        if win is not None:
+            loads = loads.where(age_window("ts", cut, win[0], win[1]))
+        return distinct_events(loads, "load_id")
+
+    if getattr(src, "memo", None) is not None and up_to_cut:
+        shared = memoized(src, ("qualifying_loads", str(cut)), lambda: build(None))
+        if window is None:
+            return shared
+        return shared.where(age_window("ts", cut, window[0], window[1]))
+    return build(window)
 
 
 def active_accounts(src, cut, extra: list[str] | None = None) -> DataFrame:
     """(account_id, last_load_at, first_load_at, extra party columns...)."""
-    recent = qualifying_loads(src, cut, (0, ACTIVITY_DAYS))
-    last = recent.groupBy("account_id").agg(F.max("ts").alias("last_load_at"))
     cols = ["account_id", "first_load_at"] + [c for c in (extra or []) if c != "first_load_at"]
-    return last.join(eligible_parties(src, cut).select(*cols), "account_id")
+
+    def build(party_cols):
+        recent = qualifying_loads(src, cut, (0, ACTIVITY_DAYS))
+        last = recent.groupBy("account_id").agg(F.max("ts").alias("last_load_at"))
+        return last.join(eligible_parties(src, cut).select(*party_cols), "account_id")
+
+    if getattr(src, "memo", None) is not None:
+        shared = memoized(src, ("active_accounts", str(cut)),
+                          lambda: build(src.parties.columns))
+        return shared.select("account_id", "last_load_at", *cols[1:])
+    return build(cols)
 
 
 def active_ids(src, cut) -> DataFrame:

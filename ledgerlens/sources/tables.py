@@ -30,11 +30,16 @@ EVENT_KEYS = {
 class Sources:
     """Lazy access to the source tables of one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                 memoize: bool = False):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
+        # With memoize, shared intermediate tables (active population,
+        # de-duplicated events per cut) are checkpointed once and reused by
+        # every block of a wide job such as a panel.
+        self.memo: dict | None = {} if memoize else None
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.{self.fmt}" if self.fmt == "parquet" else \
@@ -51,6 +56,16 @@ class Sources:
         raise AttributeError(name)
 
 
+def memoized(src, key, build):
+    """``build()``, checkpointed once per key when ``src`` memoizes."""
+    memo = getattr(src, "memo", None)
+    if memo is None:
+        return build()
+    if key not in memo:
+        memo[key] = build().checkpoint(eager=True)
+    return memo[key]
+
+
 def distinct_events(df: DataFrame, key: str) -> DataFrame:
     """One row per event id (copies of an event are exact repeats).
 
