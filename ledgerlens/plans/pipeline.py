@@ -42,7 +42,7 @@ from ledgerlens.plans.population import DEFAULT_CUT, TRAIN_CUT
 from ledgerlens.plans.profile import band_expr
 from ledgerlens.plans.segments import MIN_SEGMENT_ROWS, OTHER, backoff_table, route_frame, \
     uniform_hash
-from ledgerlens.session import work_path
+from ledgerlens.session import shared_dir, work_path
 from ledgerlens.sources.sinks import append_run, committed_runs, time_ordered_id
 from ledgerlens.sources.tables import Sources
 
@@ -57,6 +57,8 @@ RAW_FIVE = ["rev_90d_sum", "prior_ltv", "ru_sum", "load_sum", "trailing_revenue"
 RATIOS = ["ratio_revenue_volume", "ratio_usage_revenue", "ratio_recency_tenure",
           "ratio_prior_trailing", "ratio_trailing_tenure"]
 MAX_COMPONENTS = 8
+# Largest standardized logit coefficient taken as converged.
+DIVERGED = 50.0
 
 
 # ---------------------------------------------------------------- inputs
@@ -172,6 +174,7 @@ def _irls_logit(rows: DataFrame, features: list[str], spec: dict, max_iter: int)
     beta = {s: np.zeros(p) for s in spec}
     last = {s: math.inf for s in spec}
     done = {s: False for s in spec}
+    failed: set = set()
     for _ in range(max_iter):
         live = [s for s in spec if not done[s]]
         if not live:
@@ -189,12 +192,18 @@ def _irls_logit(rows: DataFrame, features: list[str], spec: dict, max_iter: int)
                 continue
             if abs(last[s] - obj) <= 1e-8 * (abs(obj) + 1e-8):
                 done[s] = True
+            if not np.all(np.isfinite(new)) or np.max(np.abs(new)) >= DIVERGED:
+                # Separable or near-separable data: stop now, the fit is retried
+                # on a smaller feature set or falls back to the churn rate.
+                done[s] = True
+                failed.add(s)
             last[s] = obj
             beta[s] = new
     out = {}
     for s in spec:
         k = idx[s]
-        ok = done[s] and bool(np.all(np.isfinite(beta[s]))) and np.max(np.abs(beta[s])) < 50
+        ok = done[s] and s not in failed and bool(np.all(np.isfinite(beta[s]))) \
+            and np.max(np.abs(beta[s])) < DIVERGED
         out[s] = (beta[s][k], ok)
     return out
 
@@ -545,11 +554,25 @@ def _work(spark, name, given):
     return given or work_path(spark, name)
 
 
+def model_root(spark, data_dir, cut, min_rows, given: str | None = None) -> str:
+    """Folder of the versioned models trained on one source folder and cut.
+
+    It is stable under the shared folder, so scoring jobs load the latest
+    committed version instead of retraining.
+    """
+    if given:
+        return given
+    import hashlib
+    key = f"{data_dir.rstrip('/')}|{as_datetime(cut).isoformat()}|{min_rows}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark).rstrip('/')}/ledgerlens/models/{digest}"
+
+
 def train_ltv_models(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
-                     model_root: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
+                     model_dir: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
     """Fit the per-segment model stack on the panel at the training cut, save a
     versioned model and log the run; returns the model's segment table."""
-    root = _work(spark, "models", model_root)
+    root = model_root(spark, data_dir, cut, min_rows, model_dir)
     panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 1))
     tables, _ = train(panel, min_rows)
     version = save_model(spark, tables, root, run_at)
@@ -558,8 +581,8 @@ def train_ltv_models(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
     return load_model(spark, root, version)["segments"].withColumn("version", F.lit(version))
 
 
-def _trained_model(spark, data_dir, train_cut, min_rows, model_root):
-    root = _work(spark, "models", model_root)
+def _trained_model(spark, data_dir, train_cut, min_rows, model_dir):
+    root = model_root(spark, data_dir, train_cut, min_rows, model_dir)
     if not committed_runs(spark, root):
         panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True),
                                                train_cut, 1))
@@ -569,11 +592,11 @@ def _trained_model(spark, data_dir, train_cut, min_rows, model_root):
 
 
 def score_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
-                   min_rows=MIN_SEGMENT_ROWS, model_root: str | None = None,
+                   min_rows=MIN_SEGMENT_ROWS, model_dir: str | None = None,
                    history_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
     """Score every account active at the cut and append the records to the score
     history as one atomic run; returns the published run."""
-    model = _trained_model(spark, data_dir, train_cut, min_rows, model_root)
+    model = _trained_model(spark, data_dir, train_cut, min_rows, model_dir)
     created = model["meta"].first()["created_at"]
     panel = build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 0, with_labels=False)
     records = format_scores(score(panel, model), run_at, created)
@@ -605,7 +628,7 @@ def publish_scores(spark, data_dir, history_table: str | None = None,
 
 
 def score_new_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
-                       min_rows=MIN_SEGMENT_ROWS, model_root: str | None = None,
+                       min_rows=MIN_SEGMENT_ROWS, model_dir: str | None = None,
                        history_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
     """Score accounts with tenure up to 90 days never scored before (in the source
     history or in earlier published runs) and append them; a rerun adds nothing."""
@@ -618,7 +641,7 @@ def score_new_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
     if published is not None:
         seen = seen.unionByName(published.select("account_id"))
     spine = new_account_frame(src, cut, seen).select("account_id")
-    model = _trained_model(spark, data_dir, train_cut, min_rows, model_root)
+    model = _trained_model(spark, data_dir, train_cut, min_rows, model_dir)
     created = model["meta"].first()["created_at"]
     panel = build_panel_frame(src, cut, 0, with_labels=False, spine=spine)
     records = format_scores(score(panel, model), run_at, created)
@@ -648,7 +671,11 @@ def holdout_check(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
     tables, _ = train(panel.where(F.col("is_train")), min_rows)
     model = {k: checkpointed(v) for k, v in tables.items()}
     scored = score(panel.where(~F.col("is_train")), model)
-    pairs = scored.select("account_id", "vertical", F.col("calibrated").alias("predicted"),
-                          F.col("y").alias("actual"))
+    # The scored pairs are written as a table and read back: the report runs
+    # a dozen ordered passes over them, each starting from the plain scan.
+    pairs_path = work_path(spark, "holdout_pairs")
+    scored.select("account_id", "vertical", F.col("calibrated").alias("predicted"),
+                  F.col("y").alias("actual")).write.parquet(pairs_path)
+    pairs = spark.read.parquet(pairs_path)
     report = evaluation_report_frame(pairs, run_at)
     return append_table(report, _work(spark, "holdout_metrics", metrics_table))
