@@ -14,8 +14,8 @@ from ledgerlens.functions import measures as M
 from ledgerlens.functions.time import age_window, days_between, hours_between, ts_lit
 from ledgerlens.operators.asof import latest_per_key
 from ledgerlens.operators.dominant import most_frequent
-from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, active_accounts,
-                                         active_ids)
+from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, SQL_CUT, SQL_CUT_DAY,
+                                         active_accounts, active_ids, active_population_sql)
 from ledgerlens.sources.tables import Sources, distinct_events
 
 
@@ -206,3 +206,32 @@ def conversion_frame(src, cut=DEFAULT_CUT) -> DataFrame:
 def conversion_features(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
     """Currency conversions of each active account in the 210 days before the cut."""
     return conversion_frame(Sources(spark, data_dir), cut)
+
+
+# ------------------------------------------------ DuckDB statements
+# What the queries above return, stated over the source tables registered
+# as views under their own names, at the default parameters.  Tests compare
+# the Spark plans with them.
+STORE_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+s AS (SELECT * FROM storefronts WHERE created_at <= {SQL_CUT})
+SELECT a.account_id, count(s.store_id) AS store_count,
+  count(s.store_id) FILTER (WHERE date_diff('day', CAST(s.created_at AS DATE), {SQL_CUT_DAY})
+                            BETWEEN 0 AND 30) AS recent_store_count,
+  coalesce(date_diff('day', CAST(max(s.created_at) AS DATE), {SQL_CUT_DAY}), -1) AS days_since_newest,
+  coalesce(date_diff('day', CAST(min(s.created_at) AS DATE), {SQL_CUT_DAY}), -1) AS days_since_oldest
+FROM act a LEFT JOIN s USING (account_id)
+GROUP BY a.account_id
+"""
+
+CONVERSION_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+m AS (SELECT DISTINCT movement_id, payer_id, amount FROM movements
+      WHERE kind = 'conversion' AND ts <= {SQL_CUT} AND amount IS NOT NULL
+        AND date_diff('day', CAST(ts AS DATE), {SQL_CUT_DAY}) BETWEEN 0 AND 210)
+SELECT a.account_id, coalesce(CAST(sum(m.amount) AS DOUBLE), 0) AS conversion_sum,
+  count(m.movement_id) AS conversion_count,
+  coalesce(exp(avg(ln(abs(CAST(m.amount AS DOUBLE)) + 1))), 0) AS conversion_geomean
+FROM act a LEFT JOIN m ON m.payer_id = a.account_id
+GROUP BY a.account_id
+"""

@@ -14,8 +14,9 @@ from ledgerlens.functions import measures as M
 from ledgerlens.functions.time import (age_window, day_number, days_between,
                                        hours_between, ts_lit)
 from ledgerlens.operators.dominant import dominant_category
-from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, active_accounts,
-                                         eligible_parties, qualifying_loads)
+from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, SQL_CUT, SQL_CUT_DAY,
+                                         active_accounts, active_population_sql, eligible_parties,
+                                         qualifying_loads)
 from ledgerlens.sources.tables import Sources
 
 def _cross():
@@ -248,3 +249,49 @@ def churn_label_frame(src, cut=DEFAULT_CUT, days: int = 90) -> DataFrame:
 def churn_label(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
     """1 for active accounts without a qualifying load on days 1..90 after the cut."""
     return churn_label_frame(Sources(spark, data_dir), cut)
+
+
+# ------------------------------------------------ DuckDB statements
+# What the queries above return, stated over the source tables registered
+# as views under their own names, at the default parameters.  Tests compare
+# the Spark plans with them.
+ACTIVE_LOAD_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)}
+SELECT r.account_id, max(ts) AS last_load_at,
+  date_diff('hour', min(ts), {SQL_CUT}) AS hours_since_first,
+  date_diff('hour', max(ts), {SQL_CUT}) AS hours_since_last,
+  count(*) AS load_count, CAST(sum(amount) AS DOUBLE) AS load_sum,
+  coalesce(stddev_samp(CAST(amount AS DOUBLE)), -1) AS load_sd,
+  exp(avg(ln(abs(CAST(amount AS DOUBLE)) + 1))) AS load_geomean,
+  coalesce(stddev_samp(CAST(amount AS DOUBLE)) / (abs(avg(CAST(amount AS DOUBLE))) + 1), -1)
+    AS load_cv,
+  CAST(max(amount) AS DOUBLE) AS load_max,
+  count(*) FILTER (WHERE payer_country IS NOT NULL AND payee_country IS NOT NULL
+                   AND payer_country <> payee_country) AS cross_country_count,
+  count(DISTINCT date_trunc('month', ts)) AS active_months,
+  count(*) FILTER (WHERE request_id IS NOT NULL) AS request_count,
+  coalesce(CAST(sum(amount) FILTER (WHERE request_id IS NOT NULL) AS DOUBLE), 0) AS request_sum
+FROM r JOIN act USING (account_id)
+GROUP BY r.account_id
+"""
+
+VALUE_TIER_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+last AS (SELECT account_id, max(ts) AS m FROM r GROUP BY account_id)
+SELECT a.account_id,
+  CAST(coalesce(max(r.value_segment), -1) AS INTEGER) AS value_segment,
+  CAST(coalesce(max(r.tier), -1) AS INTEGER) AS tier
+FROM act a JOIN last l USING (account_id)
+JOIN r ON r.account_id = a.account_id AND r.ts = l.m
+GROUP BY a.account_id
+"""
+
+CHURN_LABEL_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)}
+SELECT a.account_id,
+  CASE WHEN EXISTS (SELECT 1 FROM loads l WHERE l.account_id = a.account_id
+                    AND l.party_type = 1 AND l.status_category = 2 AND l.amount > 1
+                    AND date_diff('day', {SQL_CUT_DAY}, CAST(l.ts AS DATE)) BETWEEN 1 AND 90)
+       THEN 0 ELSE 1 END AS churn_90
+FROM act a
+"""

@@ -66,3 +66,29 @@ def active_accounts(src, cut, extra: list[str] | None = None) -> DataFrame:
 
 def active_ids(src, cut) -> DataFrame:
     return active_accounts(src, cut).select("account_id")
+
+# ------------------------------------------------ DuckDB statements
+# Plain relational statements of what the population-based queries return,
+# over the source tables registered as views under their own names, at the
+# default cuts.  Tests compare the Spark plans with them.
+SQL_CUT = "TIMESTAMP '2025-01-01 00:00:00'"
+SQL_CUT_DAY = "DATE '2025-01-01'"
+SQL_TRAIN_CUT = "TIMESTAMP '2024-01-01 00:00:00'"
+SQL_TRAIN_DAY = "DATE '2024-01-01'"
+SQL_NOW_DAY = "DATE '2026-01-01'"
+
+
+def active_population_sql(cut: str, day: str) -> str:
+    """CTEs: q = qualifying loads to the cut, r = last 210 days, act = active accounts."""
+    return f"""
+q AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY load_id) AS rn FROM loads
+                 WHERE party_type = 1 AND status_category = 2 AND amount > 1 AND ts <= {cut})
+  WHERE rn = 1),
+r AS (SELECT * FROM q WHERE date_diff('day', CAST(ts AS DATE), {day}) BETWEEN 0 AND 210),
+act AS (
+  SELECT p.account_id, p.first_load_at, p.country, p.signup_vertical
+  FROM parties p
+  WHERE p.party_type = 1 AND p.is_receiver AND p.registered_at <= {cut}
+    AND p.first_load_at <= {cut}
+    AND p.account_id IN (SELECT account_id FROM r))"""

@@ -10,7 +10,7 @@ from ledgerlens.functions.text import clean_label, email_parts
 from ledgerlens.functions.time import (days_between, hours_between, minutes_between,
                                        ts_lit, weekday_name, years_between)
 from ledgerlens.operators.dominant import most_frequent
-from ledgerlens.plans.population import DEFAULT_CUT, active_accounts
+from ledgerlens.plans.population import DEFAULT_CUT, SQL_CUT_DAY, active_accounts
 from ledgerlens.sources.tables import Sources
 
 MAX_AGE_YEARS = 120
@@ -129,3 +129,17 @@ def account_profile(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
     """Registration and first-load gaps, email domain, demographics, calendar parts,
     tenure and sign-up attributes of each active account."""
     return account_profile_frame(Sources(spark, data_dir), cut)
+
+
+# ------------------------------------------------ DuckDB statements
+# What the queries above return, stated over the source tables registered
+# as views under their own names, at the default parameters.  Tests compare
+# the Spark plans with them.
+AGE_YEARS_SQL = f"""
+SELECT account_id,
+  CAST(CASE WHEN birth_date IS NULL THEN -1
+            WHEN year({SQL_CUT_DAY}) - year(birth_date) >= 120 THEN -1
+            WHEN year({SQL_CUT_DAY}) - year(birth_date) < 0 THEN -1
+            ELSE year({SQL_CUT_DAY}) - year(birth_date) END AS INTEGER) AS age_years
+FROM parties
+"""

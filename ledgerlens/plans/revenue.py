@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import measures as M
 from ledgerlens.functions.time import age_window, days_after_window, days_between, ts_lit
 from ledgerlens.operators.dominant import dominant_category
-from ledgerlens.plans.population import ACTIVITY_DAYS, DEFAULT_CUT, active_ids
+from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, SQL_CUT, SQL_CUT_DAY,
+                                         active_ids, active_population_sql)
 from ledgerlens.sources.tables import Sources, distinct_events
 
 
@@ -149,3 +150,28 @@ def smoothed_daily_frame(src) -> DataFrame:
 def smoothed_daily_revenue(spark, data_dir) -> DataFrame:
     """Daily net fee revenue with a centred three-row moving average."""
     return smoothed_daily_frame(Sources(spark, data_dir))
+
+
+# ------------------------------------------------ DuckDB statements
+# What the queries above return, stated over the source tables registered
+# as views under their own names, at the default parameters.  Tests compare
+# the Spark plans with them.
+TRAILING_REVENUE_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1 AND date_diff('day', CAST(ts AS DATE), {SQL_CUT_DAY}) BETWEEN 1 AND 365)
+SELECT a.account_id,
+  greatest(coalesce(CAST((SELECT sum(amount) FROM f WHERE f.account_id = a.account_id)
+                         AS DOUBLE), 0), 0) AS trailing_revenue
+FROM act a
+"""
+
+LTV_LABEL_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1 AND date_diff('day', {SQL_CUT_DAY}, CAST(ts AS DATE)) BETWEEN 1 AND 365)
+SELECT a.account_id,
+  greatest(coalesce(CAST((SELECT sum(amount) FROM f WHERE f.account_id = a.account_id)
+                         AS DOUBLE), 0), 0) AS y
+FROM act a
+"""

@@ -15,7 +15,8 @@ from ledgerlens.functions import measures as M
 from ledgerlens.operators.bins import bins_from_edges, edge_arrays, assign_bin, quantile_edges
 from ledgerlens.operators.ordered import checkpointed, ordered_running
 from ledgerlens.plans.loads import active_load_frame, churn_label_frame, lifetime_load_frame
-from ledgerlens.plans.population import DEFAULT_CUT, TRAIN_CUT, active_ids
+from ledgerlens.plans.population import (DEFAULT_CUT, SQL_TRAIN_CUT, SQL_TRAIN_DAY, TRAIN_CUT,
+                                         active_ids, active_population_sql)
 from ledgerlens.plans.profile import tenure_band_frame
 from ledgerlens.plans.revenue import ltv_label_frame, trailing_revenue_frame
 from ledgerlens.plans.scores import prior_scores_frame
@@ -281,3 +282,22 @@ def ratio_features_frame(src, cut=DEFAULT_CUT) -> DataFrame:
 def ratio_features(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
     """Five smoothed ratios of revenue, volume, usage, recency, tenure and prior score."""
     return ratio_features_frame(Sources(spark, data_dir), cut)
+
+
+# ------------------------------------------------ DuckDB statements
+# What the queries above return, stated over the source tables registered
+# as views under their own names, at the default parameters.  Tests compare
+# the Spark plans with them.
+VOLUME_AND_NEXT_YEAR_REVENUE_SQL = f"""
+WITH {active_population_sql(SQL_TRAIN_CUT, SQL_TRAIN_DAY)},
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1 AND date_diff('day', {SQL_TRAIN_DAY}, CAST(ts AS DATE)) BETWEEN 1 AND 365),
+y AS (SELECT account_id, sum(amount) AS s FROM f GROUP BY account_id)
+SELECT r.account_id, count(*) AS load_count, CAST(sum(r.amount) AS DOUBLE) AS load_sum,
+  exp(avg(ln(abs(CAST(r.amount AS DOUBLE)) + 1))) AS load_geomean,
+  coalesce(stddev_samp(CAST(r.amount AS DOUBLE)) / (abs(avg(CAST(r.amount AS DOUBLE))) + 1), -1)
+    AS load_cv,
+  greatest(coalesce(CAST(any_value(y.s) AS DOUBLE), 0), 0) AS y
+FROM r JOIN act USING (account_id) LEFT JOIN y USING (account_id)
+GROUP BY r.account_id
+"""

@@ -64,3 +64,16 @@ def upsert_latest_scores(spark, data_dir, table: str | None = None) -> DataFrame
     hist = Sources(spark, data_dir).score_history.select(*LATEST_SCORE_COLUMNS)
     target = table or work_path(spark, "latest_scores")
     return merge_into(spark, target, hist, ["account_id"], SCORE_ORDER)
+
+
+# ------------------------------------------------ DuckDB statements
+# What the queries above return, stated over the source tables registered
+# as views under their own names, at the default parameters.  Tests compare
+# the Spark plans with them.
+UPSERT_LATEST_SCORES_SQL = """
+SELECT account_id, scored_at, updated_at, ltv, churn, model_label, vertical, tenure_days
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+             ORDER BY scored_at DESC, updated_at DESC, ltv DESC NULLS LAST) AS rn
+      FROM score_history)
+WHERE rn = 1
+"""

@@ -6,27 +6,27 @@ import pytest
 
 from ledgerlens.plans import (engagement, evaluation, loads, profile, quality, revenue, scores,
                               segments)
-from ledgerlens.plans.oracles import ORACLES
 from ledgerlens.sources.tables import SOURCE_TABLES
 from ledgerlens.streaming import merge
 from tests.compare import assert_same
 
 QUERIES = {
-    "active_load_features": loads.active_load_features,
-    "value_tier": loads.value_tier,
-    "trailing_revenue": revenue.trailing_revenue,
-    "ltv_label": revenue.ltv_label,
-    "churn_label": loads.churn_label,
-    "volume_and_next_year_revenue": segments.volume_and_next_year_revenue,
-    "store_features": engagement.store_features,
-    "conversion_features": engagement.conversion_features,
-    "new_account_population": scores.new_account_population,
-    "age_years": profile.age_years,
-    "loads_quality_report": quality.loads_quality_report,
-    "score_history_audit": quality.score_history_audit,
-    "realized_backtest": evaluation.realized_backtest,
-    "total_metrics": evaluation.total_metrics,
-    "upsert_latest_scores": merge.upsert_latest_scores,
+    "active_load_features": (loads.active_load_features, loads.ACTIVE_LOAD_FEATURES_SQL),
+    "value_tier": (loads.value_tier, loads.VALUE_TIER_SQL),
+    "trailing_revenue": (revenue.trailing_revenue, revenue.TRAILING_REVENUE_SQL),
+    "ltv_label": (revenue.ltv_label, revenue.LTV_LABEL_SQL),
+    "churn_label": (loads.churn_label, loads.CHURN_LABEL_SQL),
+    "volume_and_next_year_revenue": (segments.volume_and_next_year_revenue,
+                                     segments.VOLUME_AND_NEXT_YEAR_REVENUE_SQL),
+    "store_features": (engagement.store_features, engagement.STORE_FEATURES_SQL),
+    "conversion_features": (engagement.conversion_features, engagement.CONVERSION_FEATURES_SQL),
+    "new_account_population": (scores.new_account_population, scores.NEW_ACCOUNT_POPULATION_SQL),
+    "age_years": (profile.age_years, profile.AGE_YEARS_SQL),
+    "loads_quality_report": (quality.loads_quality_report, quality.LOADS_QUALITY_REPORT_SQL),
+    "score_history_audit": (quality.score_history_audit, quality.SCORE_HISTORY_AUDIT_SQL),
+    "realized_backtest": (evaluation.realized_backtest, evaluation.REALIZED_BACKTEST_SQL),
+    "total_metrics": (evaluation.total_metrics, evaluation.TOTAL_METRICS_SQL),
+    "upsert_latest_scores": (merge.upsert_latest_scores, merge.UPSERT_LATEST_SCORES_SQL),
 }
 
 
@@ -41,11 +41,12 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_duckdb(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
-    df = QUERIES[name](spark, path)
+    query, sql = QUERIES[name]
+    df = query(spark, path)
     cols = df.columns
     got = df.collect()
     con = duck(path)
-    res = con.execute(ORACLES[name])
+    res = con.execute(sql)
     names = [d[0] for d in res.description]
     want = [dict(zip(names, r)) for r in res.fetchall()]
     assert_same([r.asDict() for r in got], want, cols)
