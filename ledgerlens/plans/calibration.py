@@ -31,15 +31,15 @@ def fit_cap(rows: DataFrame, pred: str, q: float = CAP_QUANTILE) -> DataFrame:
 def apply_cap(rows: DataFrame, caps: DataFrame, pred: str, out: str = "capped") -> DataFrame:
     """Capped prediction; a segment without a cap uses 'Other', else no cap."""
     own = caps.select("segment", F.col("border").alias("_b"), F.col("tail_mean").alias("_e"))
-    other = caps.where(F.col("segment") == OTHER).select(
-        F.col("border").alias("_ob"), F.col("tail_mean").alias("_oe"))
-    # 'other' has at most one row (one cap per segment): a constant-size broadcast.
-    j = rows.join(own, "segment", "left").join(F.broadcast(other), how="left")
-    b = F.coalesce(F.col("_b"), F.col("_ob"))
-    e = F.coalesce(F.col("_e"), F.col("_oe"))
+    # The fallback cap is one parameter row (one cap per segment): read as literals.
+    other = caps.where(F.col("segment") == OTHER).select("border", "tail_mean").collect()
+    none = F.lit(None).cast("double")
+    ob, oe = (F.lit(other[0][0]), F.lit(other[0][1])) if other else (none, none)
+    j = rows.join(own, "segment", "left")
+    b = F.coalesce(F.col("_b"), ob)
+    e = F.coalesce(F.col("_e"), oe)
     p = F.col(pred).cast("double")
-    return j.withColumn(out, F.when(b.isNotNull() & (p >= b), e).otherwise(p)).drop(
-        "_b", "_e", "_ob", "_oe")
+    return j.withColumn(out, F.when(b.isNotNull() & (p >= b), e).otherwise(p)).drop("_b", "_e")
 
 
 def cap_tail(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
