@@ -219,15 +219,16 @@ def category_profile_frame(src, cut=DEFAULT_CUT) -> DataFrame:
     per = loads.groupBy(cat.alias("load_category")).agg(
         F.count_distinct("account_id").alias("accounts"),
         F.sum("amount").alias("amount"))
-    totals = loads.agg(F.count_distinct("account_id").alias("_all_accounts"),
-                       F.sum("amount").alias("_all_amount"))
-    # One-row totals: a constant-size broadcast.
-    return per.crossJoin(F.broadcast(totals)).select(
+    # The totals are one row (a distributed aggregate), used as literals.
+    all_accounts, all_amount = loads.agg(
+        F.count_distinct("account_id"), F.sum("amount").cast("double")).first()
+    acc_total = F.lit(all_accounts).cast("double")
+    amt_total = F.lit(all_amount).cast("double")
+    return per.select(
         "load_category", F.col("accounts").cast("long").alias("accounts"),
-        F.try_divide(100.0 * F.col("accounts"), F.col("_all_accounts")).alias("pct_accounts"),
+        F.try_divide(100.0 * F.col("accounts"), acc_total).alias("pct_accounts"),
         F.col("amount").cast("double").alias("amount"),
-        F.try_divide(100.0 * F.col("amount").cast("double"),
-                     F.col("_all_amount").cast("double")).alias("pct_amount"))
+        F.try_divide(100.0 * F.col("amount").cast("double"), amt_total).alias("pct_amount"))
 
 
 def category_profile(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
