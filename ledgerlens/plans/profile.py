@@ -143,3 +143,37 @@ SELECT account_id,
             ELSE year({SQL_CUT_DAY}) - year(birth_date) END AS INTEGER) AS age_years
 FROM parties
 """
+
+
+EMAIL_PARTS_SQL = """
+WITH e AS (SELECT account_id, lower(trim(email)) AS em FROM parties),
+a AS (
+  SELECT account_id,
+    CASE WHEN em IS NULL OR strpos(em, '@') = 0 THEN NULL
+         ELSE substr(em, strpos(em, '@') + 1) END AS rest
+  FROM e)
+SELECT account_id,
+  CASE WHEN rest IS NULL THEN ''
+       WHEN strpos(rest, '.') = 0 THEN rest
+       ELSE substr(rest, 1, strpos(rest, '.') - 1) END AS email_domain,
+  CASE WHEN rest IS NULL OR strpos(rest, '.') = 0 THEN ''
+       ELSE substr(rest, strpos(rest, '.') + 1) END AS email_suffix
+FROM a
+"""
+
+CLEAN_LABELS_SQL = """
+WITH l AS (SELECT payer_id, payer_name FROM loads WHERE payer_id IS NOT NULL),
+c AS (SELECT payer_id, payer_name, count(*) AS k FROM l WHERE payer_name IS NOT NULL
+      GROUP BY payer_id, payer_name),
+m AS (
+  SELECT payer_id, payer_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY payer_id ORDER BY k DESC, payer_name) AS rn
+    FROM c)
+  WHERE rn = 1),
+v AS (SELECT payer_id, count(DISTINCT payer_name) AS name_variants FROM l GROUP BY payer_id)
+SELECT v.payer_id,
+  coalesce(substr(trim(regexp_replace(lower(m.payer_name), '[^a-z0-9 \\-]', '', 'g')), 1, 30), '')
+    AS clean_name,
+  v.name_variants
+FROM v LEFT JOIN m USING (payer_id)
+"""

@@ -175,3 +175,13 @@ SELECT a.account_id,
                          AS DOUBLE), 0), 0) AS y
 FROM act a
 """
+
+
+SMOOTHED_DAILY_REVENUE_SQL = """
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fee_id) AS rn FROM fees) WHERE rn = 1),
+d AS (SELECT CAST(ts AS DATE) AS day, CAST(sum(amount) AS DOUBLE) AS revenue FROM f GROUP BY 1)
+SELECT day, revenue,
+  avg(revenue) OVER (ORDER BY day ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS smoothed
+FROM d
+"""

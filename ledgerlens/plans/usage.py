@@ -143,3 +143,15 @@ def floored_geomean_frame(src) -> DataFrame:
 def floored_geomean_spend(spark, data_dir) -> DataFrame:
     """Geometric mean of each account's completed spend amounts, floored at one."""
     return floored_geomean_frame(Sources(spark, data_dir))
+
+
+FLOORED_GEOMEAN_SPEND_SQL = """
+WITH s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY spend_id) AS rn FROM spends
+                 WHERE status_category = 2 AND amount IS NOT NULL)
+  WHERE rn = 1)
+SELECT account_id, count(*) AS n,
+  exp(avg(ln(greatest(CAST(amount AS DOUBLE), 1.0)))) AS geomean
+FROM s
+GROUP BY account_id
+"""

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from ledgerlens.plans import (engagement, evaluation, loads, profile, quality, revenue, scores,
-                              segments)
+                              segments, usage)
 from ledgerlens.sources.tables import SOURCE_TABLES
 from ledgerlens.streaming import merge
 from tests.compare import assert_same
@@ -27,6 +27,11 @@ QUERIES = {
     "realized_backtest": (evaluation.realized_backtest, evaluation.REALIZED_BACKTEST_SQL),
     "total_metrics": (evaluation.total_metrics, evaluation.TOTAL_METRICS_SQL),
     "upsert_latest_scores": (merge.upsert_latest_scores, merge.UPSERT_LATEST_SCORES_SQL),
+    "floored_geomean_spend": (usage.floored_geomean_spend, usage.FLOORED_GEOMEAN_SPEND_SQL),
+    "smoothed_daily_revenue": (revenue.smoothed_daily_revenue,
+                               revenue.SMOOTHED_DAILY_REVENUE_SQL),
+    "email_parts": (profile.email_parts_query, profile.EMAIL_PARTS_SQL),
+    "clean_labels": (profile.clean_labels, profile.CLEAN_LABELS_SQL),
 }
 
 
