@@ -235,3 +235,41 @@ SELECT a.account_id, coalesce(CAST(sum(m.amount) AS DOUBLE), 0) AS conversion_su
 FROM act a LEFT JOIN m ON m.payer_id = a.account_id
 GROUP BY a.account_id
 """
+
+
+EMAIL_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email_event_id) AS rn FROM emails
+                 WHERE party_type = 1 AND is_sent AND ts <= {SQL_CUT})
+  WHERE rn = 1),
+agg AS (
+  SELECT account_id, count(*) AS sent_count,
+    count(*) FILTER (WHERE coalesce(is_opened, false)) AS opened_count,
+    count(*) FILTER (WHERE coalesce(is_clicked, false)) AS clicked_count,
+    stddev_pop(CASE WHEN coalesce(is_opened, false) THEN 1.0 ELSE 0.0 END) AS opened_sd,
+    date_diff('day', max(ts), {SQL_CUT}) AS days_since_last_email
+  FROM e GROUP BY account_id)
+SELECT a.account_id, coalesce(g.sent_count, 0) AS sent_count,
+  coalesce(g.opened_count, 0) AS opened_count, coalesce(g.clicked_count, 0) AS clicked_count,
+  coalesce(g.opened_sd, 0) AS opened_sd,
+  coalesce(g.days_since_last_email, -1) AS days_since_last_email
+FROM act a LEFT JOIN agg g ON g.account_id = a.account_id
+"""
+
+TRANSFER_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+m AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY movement_id) AS rn FROM movements
+                 WHERE kind = 'consolidation' AND payer_type = 1 AND ts <= {SQL_CUT}
+                   AND date_diff('day', CAST(ts AS DATE), {SQL_CUT_DAY}) BETWEEN 0 AND 210)
+  WHERE rn = 1 AND payer_id IN (SELECT account_id FROM act)),
+sx AS (SELECT payer_id AS account_id, sum(amount) AS ss, count(*) AS sc FROM m GROUP BY 1),
+rx AS (SELECT payee_id AS account_id, sum(amount) AS rs, count(*) AS rc FROM m
+       WHERE payee_id IS NOT NULL GROUP BY 1)
+SELECT a.account_id, coalesce(CAST(sx.ss AS DOUBLE), 0) AS sent_sum,
+  coalesce(sx.sc, 0) AS sent_count, coalesce(CAST(rx.rs AS DOUBLE), 0) AS received_sum,
+  coalesce(rx.rc, 0) AS received_count
+FROM act a LEFT JOIN sx ON sx.account_id = a.account_id
+LEFT JOIN rx ON rx.account_id = a.account_id
+"""

@@ -296,3 +296,34 @@ SELECT a.account_id,
        THEN 0 ELSE 1 END AS churn_90
 FROM act a
 """
+
+
+FIRST_DAY_LOADS_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+fd AS (
+  SELECT q.account_id, count(*) AS c, sum(q.amount) AS s
+  FROM q JOIN act a ON q.account_id = a.account_id
+  WHERE q.ts >= a.first_load_at AND date_diff('hour', a.first_load_at, q.ts) <= 24
+  GROUP BY q.account_id)
+SELECT a.account_id, coalesce(fd.c, 0) AS first_day_count,
+  coalesce(CAST(fd.s AS DOUBLE), 0) AS first_day_sum
+FROM act a LEFT JOIN fd ON fd.account_id = a.account_id
+"""
+
+LIFETIME_LOAD_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)}
+SELECT a.account_id,
+  date_diff('day', min(q.ts), {SQL_CUT}) AS days_since_first,
+  count(*) AS lt_count, CAST(sum(q.amount) AS DOUBLE) AS lt_sum,
+  coalesce(stddev_samp(CAST(q.amount AS DOUBLE)), -1) AS lt_sd,
+  exp(avg(ln(abs(CAST(q.amount AS DOUBLE)) + 1))) AS lt_geomean,
+  coalesce(stddev_samp(CAST(q.amount AS DOUBLE)) / (abs(avg(CAST(q.amount AS DOUBLE))) + 1), -1)
+    AS lt_cv,
+  CAST(max(q.amount) AS DOUBLE) AS lt_max,
+  count(*) FILTER (WHERE q.payer_country IS NOT NULL AND q.payee_country IS NOT NULL
+                   AND q.payer_country <> q.payee_country) AS lt_cross_country_count,
+  count(DISTINCT date_trunc('month', q.ts)) AS lt_active_months,
+  count(*) FILTER (WHERE q.is_in_network) AS lt_in_network_count
+FROM act a JOIN q ON q.account_id = a.account_id
+GROUP BY a.account_id
+"""

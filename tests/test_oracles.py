@@ -32,6 +32,10 @@ QUERIES = {
                                revenue.SMOOTHED_DAILY_REVENUE_SQL),
     "email_parts": (profile.email_parts_query, profile.EMAIL_PARTS_SQL),
     "clean_labels": (profile.clean_labels, profile.CLEAN_LABELS_SQL),
+    "first_day_loads": (loads.first_day_loads, loads.FIRST_DAY_LOADS_SQL),
+    "lifetime_load_features": (loads.lifetime_load_features, loads.LIFETIME_LOAD_FEATURES_SQL),
+    "email_features": (engagement.email_features, engagement.EMAIL_FEATURES_SQL),
+    "transfer_features": (engagement.transfer_features, engagement.TRANSFER_FEATURES_SQL),
 }
 
 
