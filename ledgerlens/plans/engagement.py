@@ -273,3 +273,28 @@ SELECT a.account_id, coalesce(CAST(sx.ss AS DOUBLE), 0) AS sent_sum,
 FROM act a LEFT JOIN sx ON sx.account_id = a.account_id
 LEFT JOIN rx ON rx.account_id = a.account_id
 """
+
+
+INCIDENT_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+i AS (
+  SELECT * FROM incidents
+  WHERE initiator = 1 AND is_internal = false AND resolution_flag IN (0, 1) AND ts <= {SQL_CUT}
+    AND date_diff('day', CAST(ts AS DATE), {SQL_CUT_DAY}) BETWEEN 0 AND 210
+    AND account_id IN (SELECT account_id FROM act)),
+agg AS (
+  SELECT account_id, count(*) AS incident_count,
+    date_diff('day', max(ts), {SQL_CUT}) AS days_since_last,
+    count(DISTINCT channel) AS channel_count, count(DISTINCT subject) AS subject_count,
+    count(DISTINCT sub_subject) AS sub_subject_count,
+    count(DISTINCT department) AS department_count
+  FROM i GROUP BY account_id),
+ch AS (SELECT account_id, channel, count(*) AS k FROM i WHERE channel IS NOT NULL
+       GROUP BY account_id, channel),
+top AS (
+  SELECT account_id, channel, k FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY k DESC, channel) AS rn FROM ch)
+  WHERE rn = 1)
+SELECT g.*, coalesce(t.channel, 'None') AS modal_channel, coalesce(t.k, 0) AS modal_channel_count
+FROM agg g LEFT JOIN top t ON t.account_id = g.account_id
+"""

@@ -327,3 +327,35 @@ SELECT a.account_id,
 FROM act a JOIN q ON q.account_id = a.account_id
 GROUP BY a.account_id
 """
+
+
+
+def _bucket_sql(name: str, lo: int, hi: int, full: bool) -> str:
+    """Aggregates of one age bucket for the monthly statement."""
+    w = f"FILTER (WHERE age BETWEEN {lo} AND {hi})"
+    if not full:
+        return f"coalesce(sum(v) {w}, 0) AS {name}_sum"
+    return (f"count(*) {w} AS {name}_count, coalesce(sum(v) {w}, 0) AS {name}_sum, "
+            f"coalesce(stddev_samp(v) {w}, -1) AS {name}_sd, "
+            f"coalesce(max(v) {w}, 0) AS {name}_max, "
+            f"coalesce(exp(avg(ln(abs(v) + 1)) {w}), 0) AS {name}_geomean, "
+            f"count(*) FILTER (WHERE age BETWEEN {lo} AND {hi} AND is_in_network) "
+            f"AS {name}_in_network_count")
+
+
+MONTHLY_LOAD_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+x AS (
+  SELECT account_id, is_in_network, CAST(amount AS DOUBLE) AS v,
+    date_diff('day', CAST(ts AS DATE), {SQL_CUT_DAY}) AS age
+  FROM q)
+SELECT a.account_id,
+  {_bucket_sql("b1", 0, 30, True)},
+  {_bucket_sql("b2", 31, 60, True)},
+  {_bucket_sql("b3", 61, 90, True)},
+  {_bucket_sql("b4", 91, 120, False)},
+  {_bucket_sql("b5", 121, 150, False)},
+  {_bucket_sql("b6", 151, 180, False)}
+FROM act a LEFT JOIN x ON x.account_id = a.account_id
+GROUP BY a.account_id
+"""

@@ -10,7 +10,8 @@ from ledgerlens.functions.text import clean_label, email_parts
 from ledgerlens.functions.time import (days_between, hours_between, minutes_between,
                                        ts_lit, weekday_name, years_between)
 from ledgerlens.operators.dominant import most_frequent
-from ledgerlens.plans.population import DEFAULT_CUT, SQL_CUT_DAY, active_accounts
+from ledgerlens.plans.population import (DEFAULT_CUT, SQL_CUT, SQL_CUT_DAY, active_accounts,
+                                         active_population_sql)
 from ledgerlens.sources.tables import Sources
 
 MAX_AGE_YEARS = 120
@@ -177,3 +178,20 @@ SELECT v.payer_id,
   v.name_variants
 FROM v LEFT JOIN m USING (payer_id)
 """
+
+
+TENURE_BAND_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+t AS (
+  SELECT account_id, coalesce(trim(signup_vertical), 'Unknown') AS vertical,
+    coalesce(country, 'Unknown') AS country,
+    date_diff('day', first_load_at, {SQL_CUT}) AS tenure
+  FROM act),
+b AS (
+  SELECT *, CASE WHEN tenure <= 30 THEN 'Seniority_30' WHEN tenure <= 90 THEN 'Seniority_30-90'
+                 WHEN tenure <= 180 THEN 'Seniority_90-180' ELSE 'Seniority_180+' END AS band
+  FROM t)
+SELECT account_id, vertical, country, tenure, band,
+  vertical || ' ' || country || ' ' || band AS segment_key
+FROM b
+"""

@@ -36,6 +36,9 @@ QUERIES = {
     "lifetime_load_features": (loads.lifetime_load_features, loads.LIFETIME_LOAD_FEATURES_SQL),
     "email_features": (engagement.email_features, engagement.EMAIL_FEATURES_SQL),
     "transfer_features": (engagement.transfer_features, engagement.TRANSFER_FEATURES_SQL),
+    "incident_features": (engagement.incident_features, engagement.INCIDENT_FEATURES_SQL),
+    "tenure_band": (profile.tenure_band, profile.TENURE_BAND_SQL),
+    "monthly_load_features": (loads.monthly_load_features, loads.MONTHLY_LOAD_FEATURES_SQL),
 }
 
 
