@@ -195,3 +195,16 @@ SELECT account_id, vertical, country, tenure, band,
   vertical || ' ' || country || ' ' || band AS segment_key
 FROM b
 """
+
+
+REGISTRATION_CALENDAR_SQL = f"""
+SELECT account_id,
+  CAST(coalesce(month(registered_at), 0) AS INTEGER) AS reg_month,
+  CAST(coalesce(month(first_load_at), 0) AS INTEGER) AS ftl_month,
+  dayname(registered_at) AS reg_weekday, dayname(first_load_at) AS ftl_weekday,
+  date_diff('minute', registered_at, registration_completed_at) AS minutes_to_complete,
+  date_diff('hour', registered_at, first_load_at) AS hours_to_first_load,
+  date_diff('day', registered_at, {SQL_CUT}) AS days_since_registration,
+  date_diff('day', first_load_at, {SQL_CUT}) AS tenure
+FROM parties
+"""

@@ -301,3 +301,33 @@ SELECT r.account_id, count(*) AS load_count, CAST(sum(r.amount) AS DOUBLE) AS lo
 FROM r JOIN act USING (account_id) LEFT JOIN y USING (account_id)
 GROUP BY r.account_id
 """
+
+
+ASSIGN_SEGMENTS_SQL = f"""
+WITH {active_population_sql(SQL_TRAIN_CUT, SQL_TRAIN_DAY)},
+t AS (
+  SELECT account_id, coalesce(trim(signup_vertical), 'Unknown') AS vertical,
+    coalesce(country, 'Unknown') AS country,
+    date_diff('day', first_load_at, {SQL_TRAIN_CUT}) AS tenure
+  FROM act),
+k AS (
+  SELECT account_id,
+    vertical || ' ' || country || ' ' || band AS k1, vertical || ' ' || band AS k2, vertical AS k3
+  FROM (SELECT *, CASE WHEN tenure <= 30 THEN 'Seniority_30'
+                       WHEN tenure <= 90 THEN 'Seniority_30-90'
+                       WHEN tenure <= 180 THEN 'Seniority_90-180'
+                       ELSE 'Seniority_180+' END AS band FROM t)),
+l1 AS (SELECT k1 FROM k GROUP BY k1 HAVING count(*) > 2000),
+r2 AS (SELECT * FROM k WHERE k1 NOT IN (SELECT k1 FROM l1)),
+l2 AS (SELECT k2 FROM r2 GROUP BY k2 HAVING count(*) > 2000),
+r3 AS (SELECT * FROM r2 WHERE k2 NOT IN (SELECT k2 FROM l2)),
+l3 AS (SELECT k3 FROM r3 GROUP BY k3 HAVING count(*) > 2000),
+s AS (
+  SELECT account_id,
+    CASE WHEN k1 IN (SELECT k1 FROM l1) THEN k1
+         WHEN k2 IN (SELECT k2 FROM l2) THEN k2
+         WHEN k3 IN (SELECT k3 FROM l3) THEN k3
+         ELSE 'Other' END AS segment
+  FROM k)
+SELECT account_id, segment, count(*) OVER (PARTITION BY segment) AS segment_rows FROM s
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import measures as M
 from ledgerlens.functions.time import age_window, days_between, ts_lit
 from ledgerlens.operators.dominant import dominant_category
-from ledgerlens.plans.population import ACTIVITY_DAYS, DEFAULT_CUT, active_accounts, active_ids
+from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, SQL_CUT, SQL_CUT_DAY,
+                                         active_accounts, active_ids, active_population_sql)
 from ledgerlens.sources.tables import Sources, distinct_events
 
 RECENT_USAGE_DAYS = 180
@@ -155,3 +156,23 @@ SELECT account_id, count(*) AS n,
 FROM s
 GROUP BY account_id
 """
+
+
+LIFETIME_USAGE_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+ll AS (SELECT account_id, max(ts) AS last_load_at FROM r GROUP BY account_id),
+s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY spend_id) AS rn FROM spends
+                 WHERE party_type = 1 AND status_category = 2 AND ts <= {SQL_CUT})
+  WHERE rn = 1 AND account_id IN (SELECT account_id FROM act)),
+u AS (
+  SELECT account_id, CAST(sum(amount) AS DOUBLE) AS usage_sum, count(*) AS usage_count,
+    date_diff('day', min(ts), {SQL_CUT}) AS days_since_first_usage,
+    date_diff('day', max(ts), {SQL_CUT}) AS days_since_last_usage, max(ts) AS last_usage
+  FROM s GROUP BY account_id)
+SELECT u.account_id, u.usage_sum, u.usage_count, u.days_since_first_usage,
+  u.days_since_last_usage,
+  abs(date_diff('day', ll.last_load_at, u.last_usage)) AS load_usage_gap_days,
+  CAST(CASE WHEN ll.last_load_at >= u.last_usage THEN 1 ELSE 0 END AS INTEGER) AS load_after_usage
+FROM u JOIN ll ON ll.account_id = u.account_id
+"""

@@ -39,6 +39,9 @@ QUERIES = {
     "incident_features": (engagement.incident_features, engagement.INCIDENT_FEATURES_SQL),
     "tenure_band": (profile.tenure_band, profile.TENURE_BAND_SQL),
     "monthly_load_features": (loads.monthly_load_features, loads.MONTHLY_LOAD_FEATURES_SQL),
+    "assign_segments": (segments.assign_segments, segments.ASSIGN_SEGMENTS_SQL),
+    "registration_calendar": (profile.registration_calendar, profile.REGISTRATION_CALENDAR_SQL),
+    "lifetime_usage_features": (usage.lifetime_usage_features, usage.LIFETIME_USAGE_FEATURES_SQL),
 }
 
 
