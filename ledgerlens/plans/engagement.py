@@ -298,3 +298,43 @@ top AS (
 SELECT g.*, coalesce(t.channel, 'None') AS modal_channel, coalesce(t.k, 0) AS modal_channel_count
 FROM agg g LEFT JOIN top t ON t.account_id = g.account_id
 """
+
+
+LOGIN_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+g AS (
+  SELECT * FROM (
+    SELECT login_id, account_id, ts, lower(trim(browser)) AS browser,
+      lower(trim(device)) AS device, platform,
+      row_number() OVER (PARTITION BY login_id) AS rn
+    FROM logins WHERE party_type = 1 AND ts <= {SQL_CUT})
+  WHERE rn = 1 AND browser IS NOT NULL AND device IS NOT NULL AND platform IS NOT NULL
+    AND account_id IN (SELECT account_id FROM act)),
+fst AS (
+  SELECT account_id, browser AS first_browser, device AS first_device FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ts, login_id) AS k FROM g)
+  WHERE k = 1),
+mb AS (
+  SELECT account_id, browser AS modal_browser FROM (
+    SELECT account_id, browser,
+      row_number() OVER (PARTITION BY account_id ORDER BY count(*) DESC, browser) AS k
+    FROM g GROUP BY account_id, browser)
+  WHERE k = 1),
+md AS (
+  SELECT account_id, device AS modal_device FROM (
+    SELECT account_id, device,
+      row_number() OVER (PARTITION BY account_id ORDER BY count(*) DESC, device) AS k
+    FROM g GROUP BY account_id, device)
+  WHERE k = 1),
+agg AS (
+  SELECT account_id, count(*) AS login_count,
+    date_diff('hour', min(ts), max(ts)) / 24.0 AS span_days,
+    date_diff('day', max(ts), {SQL_CUT}) AS days_since_last,
+    count(DISTINCT browser) AS browser_count, count(DISTINCT device) AS device_count
+  FROM g GROUP BY account_id)
+SELECT agg.account_id, login_count, span_days, days_since_last, first_browser, first_device,
+  modal_browser, modal_device, browser_count, device_count
+FROM agg JOIN fst ON fst.account_id = agg.account_id
+JOIN mb ON mb.account_id = agg.account_id
+JOIN md ON md.account_id = agg.account_id
+"""

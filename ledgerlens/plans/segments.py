@@ -15,8 +15,9 @@ from ledgerlens.functions import measures as M
 from ledgerlens.operators.bins import bins_from_edges, edge_arrays, assign_bin, quantile_edges
 from ledgerlens.operators.ordered import checkpointed, ordered_running
 from ledgerlens.plans.loads import active_load_frame, churn_label_frame, lifetime_load_frame
-from ledgerlens.plans.population import (DEFAULT_CUT, SQL_TRAIN_CUT, SQL_TRAIN_DAY, TRAIN_CUT,
-                                         active_ids, active_population_sql)
+from ledgerlens.plans.population import (DEFAULT_CUT, SQL_CUT, SQL_CUT_DAY, SQL_TRAIN_CUT,
+                                         SQL_TRAIN_DAY, TRAIN_CUT, active_ids,
+                                         active_population_sql)
 from ledgerlens.plans.profile import tenure_band_frame
 from ledgerlens.plans.revenue import ltv_label_frame, trailing_revenue_frame
 from ledgerlens.plans.scores import prior_scores_frame
@@ -331,3 +332,27 @@ s AS (
   FROM k)
 SELECT account_id, segment, count(*) OVER (PARTITION BY segment) AS segment_rows FROM s
 """
+
+
+ROUTE_SEGMENTS_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+ms AS (SELECT DISTINCT segment FROM ({ASSIGN_SEGMENTS_SQL}) trained),
+t AS (
+  SELECT account_id, coalesce(trim(signup_vertical), 'Unknown') AS vertical,
+    coalesce(country, 'Unknown') AS country,
+    date_diff('day', first_load_at, {SQL_CUT}) AS tenure
+  FROM act),
+k AS (
+  SELECT account_id,
+    vertical || ' ' || country || ' ' || band AS k1, vertical || ' ' || band AS k2, vertical AS k3
+  FROM (SELECT *, CASE WHEN tenure <= 30 THEN 'Seniority_30'
+                       WHEN tenure <= 90 THEN 'Seniority_30-90'
+                       WHEN tenure <= 180 THEN 'Seniority_90-180'
+                       ELSE 'Seniority_180+' END AS band FROM t))
+SELECT account_id,
+  CASE WHEN k1 IN (SELECT segment FROM ms) THEN k1
+       WHEN k2 IN (SELECT segment FROM ms) THEN k2
+       WHEN k3 IN (SELECT segment FROM ms) THEN k3
+       ELSE 'Other' END AS segment
+FROM k
+"""

@@ -176,3 +176,20 @@ SELECT u.account_id, u.usage_sum, u.usage_count, u.days_since_first_usage,
   CAST(CASE WHEN ll.last_load_at >= u.last_usage THEN 1 ELSE 0 END AS INTEGER) AS load_after_usage
 FROM u JOIN ll ON ll.account_id = u.account_id
 """
+
+
+USAGE_HISTORY_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY spend_id) AS rn FROM spends
+                 WHERE party_type = 1 AND status_category = 2 AND ts <= {SQL_CUT})
+  WHERE rn = 1 AND account_id IN (SELECT account_id FROM act))
+SELECT spend_id, account_id, ts, amount, usage_type, usage_category, currency,
+  CASE WHEN merchant_code = -1 THEN 'No Merchant'
+       WHEN merchant IS NULL THEN 'Unlisted Merchant'
+       ELSE merchant END AS merchant_label,
+  CAST(CASE WHEN is_card_not_present IS NULL OR is_card_not_present THEN 1 ELSE 0 END AS INTEGER)
+    AS card_not_present,
+  is_fx
+FROM s
+"""

@@ -42,6 +42,9 @@ QUERIES = {
     "assign_segments": (segments.assign_segments, segments.ASSIGN_SEGMENTS_SQL),
     "registration_calendar": (profile.registration_calendar, profile.REGISTRATION_CALENDAR_SQL),
     "lifetime_usage_features": (usage.lifetime_usage_features, usage.LIFETIME_USAGE_FEATURES_SQL),
+    "usage_history": (usage.usage_history, usage.USAGE_HISTORY_SQL),
+    "login_features": (engagement.login_features, engagement.LOGIN_FEATURES_SQL),
+    "route_segments": (segments.route_segments, segments.ROUTE_SEGMENTS_SQL),
 }
 
 
