@@ -338,3 +338,37 @@ FROM agg JOIN fst ON fst.account_id = agg.account_id
 JOIN mb ON mb.account_id = agg.account_id
 JOIN md ON md.account_id = agg.account_id
 """
+
+
+OPPORTUNITY_FEATURES_SQL = f"""
+WITH {active_population_sql(SQL_CUT, SQL_CUT_DAY)},
+o AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY opportunity_id
+                                 ORDER BY modified_at DESC, probability DESC NULLS LAST) AS rn
+    FROM opportunities WHERE modified_at <= {SQL_CUT})
+  WHERE rn = 1 AND date_diff('day', CAST(modified_at AS DATE), {SQL_CUT_DAY}) BETWEEN 0 AND 420),
+pp AS (
+  SELECT parent_id, count(*) AS opp_count, coalesce(avg(probability), 0) AS mean_probability,
+    coalesce(CAST(sum(monthly_commitment_amount) AS DOUBLE), 0) AS commitment_sum,
+    coalesce(CAST(sum(expected_volume_amount) AS DOUBLE), 0) AS volume_sum,
+    coalesce(CAST(sum(expected_revenue_amount) AS DOUBLE), 0) AS expected_revenue_sum,
+    coalesce(CAST(sum(forecast_revenue_amount) AS DOUBLE), 0) AS forecast_revenue_sum
+  FROM o GROUP BY parent_id),
+st AS (
+  SELECT parent_id, stage FROM (
+    SELECT parent_id, stage,
+      row_number() OVER (PARTITION BY parent_id ORDER BY count(*) DESC, stage) AS k
+    FROM o WHERE stage IS NOT NULL GROUP BY parent_id, stage)
+  WHERE k = 1),
+pa AS (SELECT account_id, parent_id FROM parties
+       WHERE account_id IN (SELECT account_id FROM act))
+SELECT pa.account_id, coalesce(pp.opp_count, -1) AS opp_count,
+  coalesce(pp.mean_probability, -1) AS mean_probability,
+  coalesce(pp.commitment_sum, -1) AS commitment_sum, coalesce(pp.volume_sum, -1) AS volume_sum,
+  coalesce(pp.expected_revenue_sum, -1) AS expected_revenue_sum,
+  coalesce(pp.forecast_revenue_sum, -1) AS forecast_revenue_sum,
+  coalesce(st.stage, 'None') AS modal_stage
+FROM pa LEFT JOIN pp ON pp.parent_id = pa.parent_id
+LEFT JOIN st ON st.parent_id = pa.parent_id
+"""

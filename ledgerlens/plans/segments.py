@@ -356,3 +356,19 @@ SELECT account_id,
        ELSE 'Other' END AS segment
 FROM k
 """
+
+
+TRAINABLE_SEGMENTS_SQL = f"""
+WITH a AS ({ASSIGN_SEGMENTS_SQL}),
+c AS (
+  SELECT a.account_id, a.segment,
+    CASE WHEN EXISTS (SELECT 1 FROM loads l WHERE l.account_id = a.account_id
+                      AND l.party_type = 1 AND l.status_category = 2 AND l.amount > 1
+                      AND date_diff('day', {SQL_TRAIN_DAY}, CAST(l.ts AS DATE)) BETWEEN 1 AND 90)
+         THEN 0 ELSE 1 END AS churn_90
+  FROM a)
+SELECT segment, count(*) AS rows, CAST(sum(churn_90) AS BIGINT) AS churners,
+  sum(churn_90) / count(*) AS churn_rate, count(*) > 200 AS trainable,
+  sum(churn_90) > 100 AS churn_fit
+FROM c GROUP BY segment
+"""

@@ -45,6 +45,9 @@ QUERIES = {
     "usage_history": (usage.usage_history, usage.USAGE_HISTORY_SQL),
     "login_features": (engagement.login_features, engagement.LOGIN_FEATURES_SQL),
     "route_segments": (segments.route_segments, segments.ROUTE_SEGMENTS_SQL),
+    "opportunity_features": (engagement.opportunity_features,
+                             engagement.OPPORTUNITY_FEATURES_SQL),
+    "trainable_segments": (segments.trainable_segments, segments.TRAINABLE_SEGMENTS_SQL),
 }
 
 
