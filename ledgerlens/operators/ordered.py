@@ -44,9 +44,12 @@ def _running_in_partition(group: str, values: list[str], arrow_schema):
             g = pdf[group]
             grp = pdf.groupby(group, sort=False, dropna=False)
             local = grp.cumcount().to_numpy() + 1
+            # Nulls count as 0, so a null row carries the running sum before it.
+            filled = pdf[values].astype("float64").fillna(0.0)
+            fgrp = filled.groupby(g, sort=False, dropna=False)
             cums = []
             for v in values:
-                cums.append(grp[v].cumsum().fillna(0.0).to_numpy(dtype="float64"))
+                cums.append(fgrp[v].cumsum().to_numpy(dtype="float64"))
             if carry_group is not None:
                 first = (g == carry_group).to_numpy()
                 local = local + first * carry_count

@@ -48,6 +48,11 @@ QUERIES = {
     "opportunity_features": (engagement.opportunity_features,
                              engagement.OPPORTUNITY_FEATURES_SQL),
     "trainable_segments": (segments.trainable_segments, segments.TRAINABLE_SEGMENTS_SQL),
+    "error_metrics": (evaluation.error_metrics, evaluation.ERROR_METRICS_SQL),
+    "relative_errors": (evaluation.relative_errors, evaluation.RELATIVE_ERRORS_SQL),
+    "prediction_correlation": (evaluation.prediction_correlation, evaluation.PREDICTION_CORRELATION_SQL),
+    "gains_curve": (evaluation.gains_curve, evaluation.GAINS_CURVE_SQL),
+    "gains_auc": (evaluation.gains_auc, evaluation.GAINS_AUC_SQL),
 }
 
 
