@@ -53,6 +53,8 @@ QUERIES = {
     "prediction_correlation": (evaluation.prediction_correlation, evaluation.PREDICTION_CORRELATION_SQL),
     "gains_curve": (evaluation.gains_curve, evaluation.GAINS_CURVE_SQL),
     "gains_auc": (evaluation.gains_auc, evaluation.GAINS_AUC_SQL),
+    "partial_gains_auc": (evaluation.partial_gains_auc, evaluation.PARTIAL_GAINS_AUC_SQL),
+    "lift_pareto": (evaluation.lift_pareto, evaluation.LIFT_PARETO_SQL),
 }
 
 
