@@ -55,6 +55,7 @@ QUERIES = {
     "gains_auc": (evaluation.gains_auc, evaluation.GAINS_AUC_SQL),
     "partial_gains_auc": (evaluation.partial_gains_auc, evaluation.PARTIAL_GAINS_AUC_SQL),
     "lift_pareto": (evaluation.lift_pareto, evaluation.LIFT_PARETO_SQL),
+    "binned_mape": (evaluation.binned_mape, evaluation.BINNED_MAPE_SQL),
 }
 
 
