@@ -56,6 +56,7 @@ QUERIES = {
     "partial_gains_auc": (evaluation.partial_gains_auc, evaluation.PARTIAL_GAINS_AUC_SQL),
     "lift_pareto": (evaluation.lift_pareto, evaluation.LIFT_PARETO_SQL),
     "binned_mape": (evaluation.binned_mape, evaluation.BINNED_MAPE_SQL),
+    "churn_gains_table": (evaluation.churn_gains_table, evaluation.CHURN_GAINS_TABLE_SQL),
 }
 
 
