@@ -372,3 +372,29 @@ SELECT segment, count(*) AS rows, CAST(sum(churn_90) AS BIGINT) AS churners,
   sum(churn_90) > 100 AS churn_fit
 FROM c GROUP BY segment
 """
+
+
+QUANTILE_BINS_SQL = f"""
+WITH a AS ({ASSIGN_SEGMENTS_SQL}),
+f AS (SELECT DISTINCT fee_id, account_id, amount FROM fees
+      WHERE party_type = 1
+        AND date_diff('day', CAST(ts AS DATE), {SQL_TRAIN_DAY}) BETWEEN 1 AND 365),
+t AS (
+  SELECT a.account_id, a.segment,
+    greatest(coalesce(CAST((SELECT sum(amount) FROM f WHERE f.account_id = a.account_id)
+                           AS DOUBLE), 0), 0) AS x
+  FROM a),
+e AS (
+  SELECT segment,
+    list_concat(['-inf'::DOUBLE],
+                list_transform(quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]),
+                               lambda v: round(v, 6)),
+                ['inf'::DOUBLE]) AS bounds
+  FROM t GROUP BY segment),
+bb AS (SELECT segment, r, bounds[r] AS lower, bounds[r + 1] AS upper
+       FROM e, unnest(range(1, 11)) AS u(r))
+SELECT bb.segment, CAST(bb.r AS INTEGER) AS bin_rank, bb.lower, bb.upper,
+  (SELECT count(*) FROM t WHERE t.segment = bb.segment AND t.x > bb.lower AND t.x <= bb.upper)
+    AS rows_in_bin
+FROM bb WHERE bb.lower < bb.upper
+"""

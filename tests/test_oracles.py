@@ -57,6 +57,7 @@ QUERIES = {
     "lift_pareto": (evaluation.lift_pareto, evaluation.LIFT_PARETO_SQL),
     "binned_mape": (evaluation.binned_mape, evaluation.BINNED_MAPE_SQL),
     "churn_gains_table": (evaluation.churn_gains_table, evaluation.CHURN_GAINS_TABLE_SQL),
+    "quantile_bins": (segments.quantile_bins, segments.QUANTILE_BINS_SQL),
 }
 
 
