@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.documents import bucket, read
-from ledgerlens.llm.words import chunks, find_words, mix, row_sums
+from ledgerlens.llm.words import chunks, distinct, find_words, mix, row_sums
 from ledgerlens.session import work_path
 
 END = np.uint64(1)  # hash of the mark that ends every text
@@ -142,7 +142,7 @@ def _hash_range(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def _numbers(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number and training count of each word; -1 and 0 for unknown words."""
-    kinds, back = np.unique(hashes, return_inverse=True)
+    kinds, _, back = distinct(hashes)
     number, count = np.full(len(kinds), -1), np.zeros(len(kinds), np.int64)
     cuts = np.searchsorted(_hash_range(kinds, model.word_shards), np.arange(model.word_shards + 1))
     for s in np.flatnonzero(np.diff(cuts)):
@@ -319,7 +319,7 @@ def log_probabilities(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.nda
     seen[1:] = count[:-1]
     seen[firsts[:-1]] = model.texts
     known = np.flatnonzero((number >= 0) & (before >= 0))
-    kinds, back = np.unique(_key(before[known], number[known]), return_inverse=True)
+    kinds, _, back = distinct(_key(before[known], number[known]))
     pairs, shard = np.zeros(len(kinds), np.int64), mix(kinds) % np.uint64(model.pair_shards)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(model.pair_shards + 1))

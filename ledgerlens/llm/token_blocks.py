@@ -43,7 +43,9 @@ FILES = "part int, place int, n_ids long, content binary"
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different ids and their frequencies: at least 1 each, 2**SCALE in all."""
-    kinds, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    kinds = np.flatnonzero(counts)
+    counts = counts[kinds]
     if len(kinds) > 1 << (SCALE - 1):
         raise ValueError("too many different ids for one table")
     share = np.maximum(counts * ((1 << SCALE) - len(kinds)) // counts.sum(), 0) + 1
@@ -55,7 +57,9 @@ def encode_ids(ids: np.ndarray, kinds: np.ndarray, share: np.ndarray) -> tuple[l
     """Words of each block, and the states and word places of all checkpoints."""
     blocks = -(-len(ids) // BLOCK_IDS)
     symbols = np.full(blocks * BLOCK_IDS, np.argmax(share), np.int64)
-    symbols[: len(ids)] = np.searchsorted(kinds, ids)
+    number = np.zeros(int(kinds[-1]) + 1, np.int64)
+    number[kinds] = np.arange(len(kinds))
+    symbols[: len(ids)] = number[ids]
     symbols = symbols.reshape(blocks, PARTS * STEPS, LANES)
     freq, below = share.astype(np.uint64), (np.cumsum(share) - share).astype(np.uint64)
     state = np.full((blocks, LANES), 1 << 31, np.uint64)

@@ -1,8 +1,9 @@
 """Token ids of text batches with a tokenizers file, encoding each different word once.
 
-The tokenizers used here split a text before each white-space run and never
-join what stands on its two sides. So a batch is cut there, and only pieces not
-met before by this process go through the tokenizer; the rest come from a table.
+The tokenizers used here split a text before each white-space run, and between a
+letter and a full stop or the like, and never join what stands on the two sides.
+So a batch is cut there, and only pieces not met before by this process go
+through the tokenizer; the rest come from a table.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from ledgerlens.llm.words import find_words
+from ledgerlens.llm.words import distinct, find_words
 
-TABLE_PIECES = 1_500_000  # the table starts anew beyond this size, which bounds a worker's memory
+TABLE_PIECES = 3_000_000  # the table starts anew beyond this size, which bounds a worker's memory
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK[list(b".,;:!?")] = True
 _encoders: dict[int, "Encoder"] = {}
 
 
@@ -88,9 +92,12 @@ class Encoder:
         """Place in the table of every piece, and each text's first piece (and one past the last)."""
         words = find_words(texts)
         ends = words.ends[~_other_blank_ends(words.data, words.ends)] if len(words.ends) else words.ends
-        cuts = np.union1d(words.offsets, ends)
+        marks = np.flatnonzero(_MARK[words.data[1:]] & _LETTER[words.data[:-1]]) + 1
+        cut = np.zeros(len(words.data) + 1, bool)
+        cut[words.offsets] = cut[ends] = cut[marks] = True
+        cuts = np.flatnonzero(cut)
         starts, ends = cuts[:-1], cuts[1:]
-        kinds, first, back = np.unique(words.byte_hashes(starts, ends), return_index=True, return_inverse=True)
+        kinds, first, back = distinct(words.byte_hashes(starts, ends))
         if len(self.keys) > TABLE_PIECES:
             self._clear()
         at = np.minimum(np.searchsorted(self.keys, kinds), max(len(self.keys) - 1, 0))
