@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.documents import read
+from ledgerlens.llm.skew import send_small
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: At a similarity of 0.8, fingerprints differ in 10 bits on average; over 20 in 1 of 10,000 cases.
 RADIUS = 20
-SENT_SHINGLES, SENT_DOCUMENTS = 2_000_000, 2_000_000  # rows of about 40 and 20 bytes; more are shuffled
 
 
 def _shingles(text: Column) -> Column:
@@ -47,11 +47,6 @@ def _blocks(bits: str) -> Column:
         for i, (a, b) in enumerate(zip(edges, edges[1:]))))
 
 
-def _small(table: DataFrame, rows: int) -> DataFrame:
-    """Marks a table for broadcast if it has at most so many rows."""
-    return F.broadcast(table) if table.count() <= rows else table
-
-
 def _similarity(a: str, b: str) -> Column:
     """Common shingles over all shingles, each as often as it occurs."""
     count = "size(filter({0}, y -> y = x))"
@@ -70,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     items = (benchmark.select("item_id", _shingles(F.col("text")).alias("words")).where("item_id is not null")
              .select("item_id", _runs("words").alias("item")).where("size(item) > 0").distinct())
     items = items.withColumn("n", F.size("item")).withColumn("item_bits", _fingerprint("item")).checkpoint()
-    known = _small(items.select("n", F.posexplode("item").alias("place", "shingle")).distinct(), SENT_SHINGLES)
+    known = send_small(items.select("n", F.posexplode("item").alias("place", "shingle")).distinct())
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     rows = rows.select("doc_id", F.xxhash64("text").alias("version"), _shingles(F.col("text")).alias("words"))
@@ -78,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     windows = hits.groupBy("doc_id", "version").agg(
         F.collect_set(F.struct((F.col("at") - F.col("place")).alias("start"), "n")).alias("windows")).checkpoint()
 
-    spans = rows.join(_small(windows, SENT_DOCUMENTS), ["doc_id", "version"]).select(
+    spans = rows.join(send_small(windows), ["doc_id", "version"]).select(
         "doc_id", _runs("words").alias("all"), "windows")
     spans = spans.select("doc_id", F.expr(
         "transform(windows, w -> struct(greatest(w.start, 0) as first_word, w.n as n, "
@@ -86,7 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     spans = spans.select("doc_id", F.inline("windows")).withColumn("bits", _fingerprint("window"))
     blocks = items.select("item_id", "n", "item", "item_bits", F.explode(_blocks("item_bits")).alias("key"))
     near = spans.select("*", F.explode(_blocks("bits")).alias("key")).join(
-        _small(blocks, SENT_SHINGLES), ["n", "key"]).where(F.expr(f"bit_count(bits ^ item_bits) <= {RADIUS}"))
+        send_small(blocks), ["n", "key"]).where(F.expr(f"bit_count(bits ^ item_bits) <= {RADIUS}"))
     near = near.dropDuplicates(["doc_id", "item_id", "first_word", "bits"])
     alike = near.withColumn("similarity", _similarity("window", "item")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("place"), "n")).alias("best")

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 HEAVY_KEYS = 1000
 
 
+def send_small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Marks a table of short rows for broadcast if it has at most so many; a larger one is shuffled."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def join_counted(rows: DataFrame, keyed: DataFrame, key: str, count: str, total: int) -> DataFrame:
     """Inner join of rows with a table of one row for each key.
 
