@@ -56,7 +56,6 @@ CATEGORICAL = {"city": "city", "campaign": "utm_campaign"}
 RAW_FIVE = ["rev_90d_sum", "prior_ltv", "ru_sum", "load_sum", "trailing_revenue"]
 RATIOS = ["ratio_revenue_volume", "ratio_usage_revenue", "ratio_recency_tenure",
           "ratio_prior_trailing", "ratio_trailing_tenure"]
-MAX_COMPONENTS = 8
 # Largest standardized logit coefficient taken as converged.
 DIVERGED = 50.0
 
@@ -250,7 +249,7 @@ def fit_components(rows: DataFrame, features: list[str], max_variance=80.0) -> d
     out = {}
     for s, (n, means, c) in mom.items():
         used, vals, vecs, pct, cum = pca_from_moments(n, means, c, features, max_variance)
-        kept = [k for k in range(len(vals)) if cum[k] <= max_variance + 1e-9][:MAX_COMPONENTS]
+        kept = [k for k in range(len(vals)) if cum[k] <= max_variance + 1e-9]
         idx = [features.index(u) for u in used]
         sds = np.sqrt(np.maximum(np.diag(c)[idx] / max(n - 1, 1), 1e-24)) if idx else []
         out[s] = {"used": used, "means": [means[i] for i in idx], "sds": list(sds),
@@ -271,6 +270,11 @@ def pca_table(spark, fits: dict) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def component_names(rows: DataFrame) -> list[str]:
+    """The columns that projection added."""
+    return [c for c in rows.columns if c.startswith("pc") and c[2:].isdigit()]
+
+
 def project_frame(rows: DataFrame, table: DataFrame, features: list[str]) -> DataFrame:
     """Add pc1..pcK: standardized features times the saved loadings (0 if absent)."""
     spark = rows.sparkSession
@@ -283,7 +287,7 @@ def project_frame(rows: DataFrame, table: DataFrame, features: list[str]) -> Dat
         shift.setdefault(key, {}).setdefault(r["segment"], 0.0)
         shift[key][r["segment"]] += w * r["mean"]
     out = rows
-    for k in range(1, MAX_COMPONENTS + 1):
+    for k in range(1, max([1, *(int(name[2:]) for name in per)]) + 1):
         key = f"pc{k}"
         if key not in per:
             out = out.withColumn(key, F.lit(0.0))
@@ -451,7 +455,7 @@ def train(panel: DataFrame, min_rows: int = MIN_SEGMENT_ROWS, min_train: int = 2
     pca_features = NUMERIC + encoded + ["churn_probability"]
     pca = pca_table(spark, fit_components(rows, pca_features))
     rows = checkpointed(project_frame(rows, pca, pca_features))
-    pcs = [f"pc{k}" for k in range(1, MAX_COMPONENTS + 1)]
+    pcs = component_names(rows)
     edges, stats = fit_binned_encoding(rows, pcs, "y_fit", seed=seed)
     edges, stats = checkpointed(edges), checkpointed(stats)
     seg_stats = checkpointed(segment_y_stats(rows, "y_fit"))
@@ -509,7 +513,7 @@ def score(panel: DataFrame, model: dict) -> DataFrame:
     rows = predict_churn_frame(rows, model["churn"], NUMERIC + encoded)
     pca_features = NUMERIC + encoded + ["churn_probability"]
     rows = project_frame(rows, model["pca"], pca_features)
-    pcs = [f"pc{k}" for k in range(1, MAX_COMPONENTS + 1)]
+    pcs = component_names(rows)
     rows = checkpointed(rows)
     rows = apply_binned_encoding_frame(rows, model["bin_edges"], model["bin_stats"], pcs,
                                        model["segment_stats"])
@@ -518,8 +522,7 @@ def score(panel: DataFrame, model: dict) -> DataFrame:
     return apply_calibration_frame(rows, model["calibration_edges"], model["calibration"])
 
 
-def format_scores(scored: DataFrame, run_at, model_created_at, horizon_days: int = 365,
-                  width: int = 30) -> DataFrame:
+def format_scores(scored: DataFrame, run_at, model_created_at, horizon_days: int = 365) -> DataFrame:
     """History records: tenure, label, calibrated value twice, churn, fixed ranks
     and category, and the four timestamps."""
     run = as_datetime(run_at)
@@ -529,8 +532,8 @@ def format_scores(scored: DataFrame, run_at, model_created_at, horizon_days: int
         "account_id",
         (F.col("tenure") / 365.0).alias("tenure_years"),
         F.col("tenure").cast("int").alias("tenure_days"),
-        F.substring(label, 1, width).alias("model_label"),
-        F.substring(F.col("vertical"), 1, width).alias("vertical"),
+        label.alias("model_label"),
+        "vertical",
         F.col("calibrated").alias("ltv"), F.col("calibrated").alias("ltv_2"),
         F.lit(1).alias("local_rank"), F.lit(1).alias("global_rank"),
         F.col("churn_probability").alias("churn"),

@@ -51,9 +51,11 @@ def _process_batch(key: str, target: str, quarantine: str):
         good = tagged.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates([key]) \
             .withColumn("event_date", F.to_date("ts"))
         if path_exists(spark, target):
-            dates = good.select("event_date").distinct()
-            stored = spark.read.parquet(target).select("event_date", key).join(
-                dates, "event_date", "left_semi")
+            # The valid range bounds the dates; as literals they prune the folders read.
+            # With the declared schema, a folder left without files by a stop is an empty table.
+            dates = [r["event_date"] for r in good.select("event_date").distinct().collect()]
+            stored = spark.read.schema(good.schema).parquet(target).select("event_date", key).where(
+                F.col("event_date").isin(dates))
             good = good.join(stored, ["event_date", key], "left_anti")
         # One file per event date and batch instead of one per task and date;
         # an explicit count keeps adaptive execution from funnelling all

@@ -79,8 +79,8 @@ def test_projection_matches_numpy_pca(spark):
         got = out[f"pc{k + 1}"].to_numpy()
         sign = np.sign(np.dot(got, ref))
         np.testing.assert_allclose(got, sign * ref, rtol=1e-6, atol=1e-8)
-    for k in range(kept, 8):
-        assert (out[f"pc{k + 1}"] == 0).all()
+    # No more and no fewer columns than the variance rule keeps.
+    assert [c for c in out.columns if c.startswith("pc")] == [f"pc{k + 1}" for k in range(kept)]
 
 
 def test_prepare_target_rules(spark):
