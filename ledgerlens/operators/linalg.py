@@ -63,49 +63,22 @@ def ols_from_moments(n: int, means: np.ndarray, c: np.ndarray) -> dict:
     return {"intercept": b0, "coef": coef, "rss": rss, "kept": kept, "se": se, "dof": dof}
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 3e-14:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(120)
 
 
 def t_two_sided_p(t: float, dof: int) -> float:
-    """Two-sided p-value of Student's t with ``dof`` degrees of freedom."""
+    """Two-sided p-value of Student's t with ``dof`` degrees of freedom.
+
+    With t = sqrt(dof) * tan(u), the density becomes a power of cos(u), which is
+    integrated from |t| on, as far as it matters.
+    """
     if dof <= 0 or not math.isfinite(t):
         return float("nan") if dof <= 0 else 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    start = math.atan(abs(t) / math.sqrt(dof))
+    half = (min(math.pi / 2, start + 12 / math.sqrt(dof)) - start) / 2
+    area = half * float(_WEIGHTS @ (np.cos(start + half * (1 + _NODES)) ** (dof - 1)))
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
+    return min(1.0, 2 * scale * area)
 
 
 def solve_psd(a: np.ndarray, c: np.ndarray, ridge: float = 1e-10) -> np.ndarray:
