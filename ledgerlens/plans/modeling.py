@@ -188,14 +188,19 @@ def fit_ols(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS) -> DataFr
 
 
 # ------------------------------------------------------- median regression
+# A fit has converged once a pass lowers its loss by no more than this share.
+SETTLED = 1e-3
+
+
 def fit_quantile(rows: DataFrame, features: list[str], start: dict, target: str = "y",
                  tau: float = 0.5, max_iter: int = 80, tol: float = 1e-10) -> dict:
     """Iteratively reweighted check-loss fit for every segment at once.
 
     ``start`` maps segment -> (feature subset, initial coefficients incl.
     intercept).  Each pass majorizes the check loss with weights
-    1 / (|r| + eps) and solves the weighted normal equations; eps shrinks as
-    the fit settles.  Returns {segment: (coefficients, best loss)}.
+    1 / (|r| + eps) and solves the weighted normal equations.  Returns
+    {segment: (coefficients, best loss, converged)}; a system without a solution
+    ends the fit of its own segment only.
     """
     p = len(features) + 1
     idx = {s: [0] + [1 + features.index(f) for f in sub] for s, (sub, _) in start.items()}
@@ -205,8 +210,7 @@ def fit_quantile(rows: DataFrame, features: list[str], start: dict, target: str
         full[idx[s]] = b
         coef[s] = full
     best = {s: (coef[s].copy(), math.inf) for s in coef}
-    scale = {s: 1.0 for s in coef}
-    eps = {s: None for s in coef}
+    settled = {s: False for s in coef}
     active = set(coef)
     stall = {s: 0 for s in coef}
     for _ in range(max_iter):
@@ -218,6 +222,7 @@ def fit_quantile(rows: DataFrame, features: list[str], start: dict, target: str
         res = weighted_normal_equations(sub_rows, "segment", features, target, cur, "quantile",
                                         tau, eps=1e-6)
         for s, (a, c, obj) in res.items():
+            settled[s] = math.isfinite(obj) and obj >= best[s][1] * (1 - SETTLED)
             if obj < best[s][1] * (1 - tol):
                 stall[s] = 0
             else:
@@ -229,9 +234,14 @@ def fit_quantile(rows: DataFrame, features: list[str], start: dict, target: str
                 continue
             k = idx[s]
             new = np.zeros(p)
-            new[k] = solve_psd(a[np.ix_(k, k)], c[k])
+            try:
+                new[k] = solve_psd(a[np.ix_(k, k)], c[k])
+            except np.linalg.LinAlgError:
+                settled[s] = False
+                active.discard(s)
+                continue
             coef[s] = new
-    return {s: (best[s][0], best[s][1]) for s in best}
+    return {s: (*best[s], settled[s]) for s in best}
 
 
 def median_regression(rows: DataFrame, features: list[str], tau: float = 0.5,

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,7 @@ from ledgerlens.plans.population import DEFAULT_CUT, TRAIN_CUT
 from ledgerlens.plans.profile import band_expr
 from ledgerlens.plans.segments import MIN_SEGMENT_ROWS, OTHER, backoff_table, route_frame, \
     uniform_hash
-from ledgerlens.session import shared_dir, work_path
+from ledgerlens.session import lasting_table, work_path
 from ledgerlens.sources.sinks import append_run, committed_runs, time_ordered_id
 from ledgerlens.sources.tables import Sources
 
@@ -341,8 +343,8 @@ def fit_ltv(rows: DataFrame, per_segment: dict[str, list[str]], y: str = "y_fit"
     fitted = fit_quantile(rows, features, start, y, tau) if start else {}
     out = {}
     for s, (names, b0) in start.items():
-        coef, loss = fitted[s]
-        ok = np.all(np.isfinite(coef)) and math.isfinite(loss)
+        coef, loss, converged = fitted[s]
+        ok = converged and np.all(np.isfinite(coef)) and math.isfinite(loss)
         full = {f: float(coef[1 + features.index(f)]) for f in names}
         out[s] = {"ok": bool(ok), "intercept": float(coef[0]), "coef": full, "loss": loss,
                   "ols": ols[s]}
@@ -552,23 +554,26 @@ def log_run(spark, table: str, pipeline: str, model: str, step: str, ok: bool, m
     append_run(row, table)
 
 
-# ---------------------------------------------------------------- jobs
-def _work(spark, name, given):
-    return given or work_path(spark, name)
+@contextmanager
+def logged(spark, root: str, step: str, run_at) -> Iterator[dict]:
+    """Logs how a job ended, failures too; the job may set the 'model' it made or used."""
+    about = {"model": None}
+    try:
+        yield about
+    except Exception as failure:
+        log_run(spark, f"{root}/_run_log", "ltv", about["model"], step, False, str(failure), run_at)
+        raise
+    log_run(spark, f"{root}/_run_log", "ltv", about["model"], step, True, "done", run_at)
 
 
+# ---------------------------------------------------------------- jobs
 def model_root(spark, data_dir, cut, min_rows, given: str | None = None) -> str:
     """Folder of the versioned models trained on one source folder and cut.
 
-    It is stable under the shared folder, so scoring jobs load the latest
-    committed version instead of retraining.
+    It is the same in every session, so scoring jobs load the latest committed
+    version instead of retraining.
     """
-    if given:
-        return given
-    import hashlib
-    key = f"{data_dir.rstrip('/')}|{as_datetime(cut).isoformat()}|{min_rows}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/ledgerlens/models/{digest}"
+    return given or lasting_table(spark, "models", data_dir, as_datetime(cut).isoformat(), min_rows)
 
 
 def train_ltv_models(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
@@ -576,16 +581,14 @@ def train_ltv_models(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
     """Fit the per-segment model stack on the panel at the training cut, save a
     versioned model and log the run; returns the model's segment table."""
     root = model_root(spark, data_dir, cut, min_rows, model_dir)
-    panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 1))
-    tables, _ = train(panel, min_rows)
-    version = save_model(spark, tables, root, run_at)
-    log_run(spark, f"{root}/_run_log", "train", version, "train_ltv_models", True,
-            f"trained {version}", run_at)
+    with logged(spark, root, "train_ltv_models", run_at) as about:
+        panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 1))
+        tables, _ = train(panel, min_rows)
+        about["model"] = version = save_model(spark, tables, root, run_at)
     return load_model(spark, root, version)["segments"].withColumn("version", F.lit(version))
 
 
-def _trained_model(spark, data_dir, train_cut, min_rows, model_dir):
-    root = model_root(spark, data_dir, train_cut, min_rows, model_dir)
+def _trained_model(spark, data_dir, train_cut, min_rows, root):
     if not committed_runs(spark, root):
         panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True),
                                                train_cut, 1))
@@ -599,11 +602,13 @@ def score_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
                    history_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
     """Score every account active at the cut and append the records to the score
     history as one atomic run; returns the published run."""
-    model = _trained_model(spark, data_dir, train_cut, min_rows, model_dir)
-    created = model["meta"].first()["created_at"]
-    panel = build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 0, with_labels=False)
-    records = format_scores(score(panel, model), run_at, created)
-    return publish(spark, records, _work(spark, "score_history", history_table))
+    root = model_root(spark, data_dir, train_cut, min_rows, model_dir)
+    with logged(spark, root, "score_accounts", run_at) as about:
+        model = _trained_model(spark, data_dir, train_cut, min_rows, root)
+        about["model"], created = model["meta"].first()
+        panel = build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 0, with_labels=False)
+        records = format_scores(score(panel, model), run_at, created)
+        return publish(spark, records, history_table or lasting_table(spark, "score_history", data_dir))
 
 
 def publish(spark, records: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
@@ -627,7 +632,7 @@ def publish_scores(spark, data_dir, history_table: str | None = None,
         F.col("ltv").alias("ltv_2"), F.lit(1).alias("local_rank"), F.lit(1).alias("global_rank"),
         "churn", "churn_category", ts_lit(run).alias("scored_at"), ts_lit(run).alias("updated_at"),
         ts_lit(run + dt.timedelta(days=365)).alias("horizon_at"), "model_created_at")
-    return publish(spark, records, _work(spark, "score_history", history_table))
+    return publish(spark, records, history_table or lasting_table(spark, "score_history", data_dir))
 
 
 def score_new_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
@@ -637,18 +642,20 @@ def score_new_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
     history or in earlier published runs) and append them; a rerun adds nothing."""
     from ledgerlens.sources.sinks import read_committed
     from ledgerlens.plans.scores import new_account_frame
-    table = _work(spark, "score_history", history_table)
-    src = Sources(spark, data_dir, memoize=True)
-    published = read_committed(spark, table)
-    seen = src.score_history.select("account_id")
-    if published is not None:
-        seen = seen.unionByName(published.select("account_id"))
-    spine = new_account_frame(src, cut, seen).select("account_id")
-    model = _trained_model(spark, data_dir, train_cut, min_rows, model_dir)
-    created = model["meta"].first()["created_at"]
-    panel = build_panel_frame(src, cut, 0, with_labels=False, spine=spine)
-    records = format_scores(score(panel, model), run_at, created)
-    return publish(spark, records, table)
+    table = history_table or lasting_table(spark, "score_history", data_dir)
+    root = model_root(spark, data_dir, train_cut, min_rows, model_dir)
+    with logged(spark, root, "score_new_accounts", run_at) as about:
+        src = Sources(spark, data_dir, memoize=True)
+        published = read_committed(spark, table)
+        seen = src.score_history.select("account_id")
+        if published is not None:
+            seen = seen.unionByName(published.select("account_id"))
+        spine = new_account_frame(src, cut, seen).select("account_id")
+        model = _trained_model(spark, data_dir, train_cut, min_rows, root)
+        about["model"], created = model["meta"].first()
+        panel = build_panel_frame(src, cut, 0, with_labels=False, spine=spine)
+        records = format_scores(score(panel, model), run_at, created)
+        return publish(spark, records, table)
 
 
 def holdout_split_frame(parties: DataFrame, share: float = 0.7, seed: int = 17) -> DataFrame:
@@ -681,4 +688,4 @@ def holdout_check(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
                   F.col("y").alias("actual")).write.parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
     report = evaluation_report_frame(pairs, run_at)
-    return append_table(report, _work(spark, "holdout_metrics", metrics_table))
+    return append_table(report, metrics_table or lasting_table(spark, "holdout_metrics", data_dir))

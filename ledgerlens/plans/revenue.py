@@ -17,10 +17,6 @@ from ledgerlens.plans.population import (ACTIVITY_DAYS, DEFAULT_CUT, SQL_CUT, SQ
 from ledgerlens.sources.tables import Sources, distinct_events
 
 
-def account_fees(src) -> DataFrame:
-    return distinct_events(src.fees.where(F.col("party_type") == 1), "fee_id")
-
-
 def trailing_revenue_frame(src, cut=DEFAULT_CUT, days: int = 365) -> DataFrame:
     fees = distinct_events(src.fees.where(
         (F.col("party_type") == 1) & age_window("ts", cut, 1, days, inclusive_cut=False)),
@@ -57,8 +53,8 @@ ACTIVITIES = ("Volume", "Usage", "FX", "Account", "Other")
 
 
 def revenue_features_frame(src, cut=DEFAULT_CUT) -> DataFrame:
-    fees = account_fees(src).where(F.col("ts") <= ts_lit(cut))
     c = ts_lit(cut)
+    fees = distinct_events(src.fees.where((F.col("party_type") == 1) & (F.col("ts") <= c)), "fee_id")
     recent = days_between(F.col("ts"), c) <= 90
 
     def block(prefix, cond):

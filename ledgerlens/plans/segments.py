@@ -170,7 +170,10 @@ def training_rows(src, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS) -> DataFrame:
 
 def segment_partition_export(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
                              folder: str | None = None) -> DataFrame:
-    """Write training rows partitioned by segment, read them back, reconcile counts."""
+    """Write training rows partitioned by segment, read them back, reconcile counts.
+
+    The smallest segment is read alone, as a fit of one segment would read it.
+    """
     from ledgerlens.operators.ordered import checkpointed
     from ledgerlens.session import work_path
     from ledgerlens.sources.sinks import write_by_segment
@@ -178,8 +181,12 @@ def segment_partition_export(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMEN
     target = folder or work_path(spark, "segments")
     write_by_segment(rows, target)
     expected = rows.groupBy("segment").agg(F.count(F.lit(1)).alias("expected_rows"))
-    written = spark.read.parquet(target).groupBy("segment").agg(
-        F.count(F.lit(1)).alias("written_rows"))
+    back = spark.read.parquet(target)
+    smallest = expected.orderBy("expected_rows", "segment").first()
+    if smallest:
+        back = back.where(F.col("segment") != smallest["segment"]).unionByName(
+            read_segment(spark, target, smallest["segment"]))
+    written = back.groupBy("segment").agg(F.count(F.lit(1)).alias("written_rows"))
     out = expected.join(written, "segment", "full")
     return out.select("segment", F.coalesce("expected_rows", F.lit(0)).alias("expected_rows"),
                       F.coalesce("written_rows", F.lit(0)).alias("written_rows")).withColumn(

@@ -10,6 +10,7 @@ Cluster settings that matter at scale:
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -69,6 +70,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "ledgerlens", *parts, uuid.uuid4().hex])
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """Folder of models, histories and logs, the same in every session.
+
+    ``spark.ledgerlens.dir`` names it; where that is unset, ``spark.checkpoint.dir``
+    does, without the folder that Spark adds below it for each session.
+    """
+    named = spark.conf.get("spark.ledgerlens.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (named or shared_dir(spark).rstrip("/").rsplit("/", 1)[0]).rstrip("/")
+
+
+def lasting_table(spark: SparkSession, name: str, data_dir: str, *key) -> str:
+    """Path of a lasting table on one source folder (and further values, such as a cut)."""
+    text = "|".join([data_dir.rstrip("/"), *map(str, key)])
+    return f"{lasting_dir(spark)}/ledgerlens/{name}/{hashlib.sha1(text.encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Set a checkpoint folder only where the session has none (tests)."""
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get(

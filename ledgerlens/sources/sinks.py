@@ -91,14 +91,13 @@ def append_table(df: DataFrame, table: str, run_column: str | None = None) -> Da
 
 
 def write_by_segment(df: DataFrame, folder: str, segment: str = "segment",
-                     key: str = "account_id", spread: int = 8) -> None:
+                     key: str = "account_id") -> None:
     """Store rows partitioned by segment so one segment can be read alone.
 
-    Rows are shuffled on (segment, hash(key) mod spread): a segment holding a
-    third of the rows is written by ``spread`` tasks, not one.
+    Tasks take ranges of (segment, hash of key) of about equal size, so a large
+    segment is written by many tasks and small ones share a task.
     """
-    salt = F.pmod(F.xxhash64(F.col(key)), F.lit(spread))
-    (df.repartition(segment, salt).write.mode("overwrite")
+    (df.repartitionByRange(F.col(segment), F.xxhash64(key)).write.mode("overwrite")
        .partitionBy(segment).parquet(folder))
 
 
