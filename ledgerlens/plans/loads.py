@@ -107,8 +107,6 @@ def load_vertical(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
 def first_day_frame(src, cut=DEFAULT_CUT) -> DataFrame:
     pop = active_accounts(src, cut)
     loads = qualifying_loads(src, cut).select("account_id", "ts", "amount")
-    # Only the first two days after the first load can qualify; this bound
-    # keeps the join input small without changing the result.
     joined = loads.join(pop.select("account_id", "first_load_at"), "account_id").where(
         (F.col("ts") >= F.col("first_load_at"))
         & (hours_between(F.col("first_load_at"), F.col("ts")) <= 24))

@@ -97,7 +97,8 @@ def test_quantile_fit_reaches_brute_force_optimum(spark, tau):
     df = spark.createDataFrame([("s", float(u), float(v)) for u, v in zip(a, y)],
                                ["segment", "a", "y"])
     fitted = fit_quantile(df, ["a"], {"s": (["a"], np.array([0.0, 0.0]))}, "y", tau=tau)
-    _, loss = fitted["s"]
+    _, loss, converged = fitted["s"]
+    assert converged
     # An optimum of the linear program passes through two data points.
     best = min(check_loss(a[:, None], y, np.array([y[i] - (y[j] - y[i]) / (a[j] - a[i]) * a[i],
                                                     (y[j] - y[i]) / (a[j] - a[i])]), tau)
