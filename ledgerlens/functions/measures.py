@@ -54,13 +54,6 @@ def maximum(x, cond: Column | None = None, default: float | None = None) -> Colu
     return m if default is None else F.coalesce(m, F.lit(default))
 
 
-def smoothed_share(x, flag: Column) -> Column:
-    """100 * (sum of flagged |x| + 1) / (sum of |x| + 1)."""
-    a = F.abs(dbl(x))
-    return 100.0 * (F.coalesce(F.sum(F.when(flag, a)), F.lit(0.0)) + 1.0) / (
-        F.coalesce(F.sum(a), F.lit(0.0)) + 1.0)
-
-
 def d(x) -> Column:
     """Smoothing denominator |x| + 1."""
     return F.abs(_c(x)) + 1.0

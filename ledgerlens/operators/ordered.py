@@ -1,4 +1,4 @@
-"""Positions, running sums, exact quantiles and average ranks within groups.
+"""Positions, running sums and exact quantiles within groups.
 
 A window ``partitionBy(group).orderBy(...)`` puts a whole group into one task;
 an overall ("All") group would be the entire table.  Instead:
@@ -149,12 +149,3 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs,
     picked = pos.select(group, "pos", F.col(value).cast("double").alias("_v")).join(
         pts, [group, "pos"])
     return picked.groupBy(group, "q").agg(F.sum(F.col("_v") * F.col("weight")).alias("quantile"))
-
-
-def average_ranks(df: DataFrame, group: str, value: str, key: str, name: str) -> DataFrame:
-    """Add column ``name``: rank of ``value`` within ``group``, ties averaged."""
-    pos = ordered_running(df, group, [F.col(value).asc(), F.col(key).asc()], [],
-                          keep=[c for c in df.columns if c != group])
-    ties = pos.groupBy(group, value).agg(
-        ((F.min("pos") + F.max("pos")) / 2.0).alias(name))
-    return pos.drop("pos", "n").join(ties, [group, value])

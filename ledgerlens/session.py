@@ -39,16 +39,6 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "led
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options the jobs rely on (safe on a live session)."""
-    for k in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-              "spark.sql.adaptive.forceOptimizeSkewedJoin"):
-        try:
-            spark.conf.set(k, "true")
-        except Exception:
-            pass
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session."""
     d = spark.sparkContext.getCheckpointDir()
