@@ -3,7 +3,8 @@ r"""Personal data in texts, with DataFrame functions only: fixed formats, and fo
 Four kinds have fixed formats: e-mail addresses, IP addresses, payment cards and
 phone numbers. These are the seeds from which contexts are learned:
   1. The two words before each seed form a pattern, if they stand before
-     several different seeds, and a fixed share of all.
+     several different seeds. How many does not depend on the corpus, so what is
+     found in a small one is found in a larger one too.
   2. All that follows these patterns anywhere in the corpus forms a graph of
      patterns and instances. A pattern scores the mean of its instances; seeds
      score 1, other words with many digits that of their best pattern. This is
@@ -38,7 +39,6 @@ FORMATS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]", "other": "[0-9]"}
 LEAST_DIGITS = 5  # of a word that may be an identifier
 MIN_SEEDS, MIN_SCORE, PASSES = 3, 0.5, 3
-MIN_SHARE = 0.0005  # of all different seeds; so a larger corpus has no more patterns by chance
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN = (f"aggregate(sequence(1, length({_DIGITS})), 0, (s, i) -> s + if(i % 2 = 1, "
          f"int(substr({_DIGITS}, -i, 1)), 2 * int(substr({_DIGITS}, -i, 1)) - "
@@ -79,8 +79,7 @@ def _patterns(found: DataFrame, words: DataFrame) -> DataFrame:
     spans = found.select(F.explode("spans").alias("s")).select("s.*").where("context <> ''")
     seeds = spans.where("kind <> 'other'").groupBy("context", "kind").agg(F.countDistinct("value").alias("seeds"))
     seeds = seeds.groupBy("context").agg(F.sum("seeds").alias("seeds"), F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
-    total = spans.where("kind <> 'other'").agg(F.approx_count_distinct("value")).first()[0]
-    seeds = seeds.where(F.col("seeds") >= max(MIN_SEEDS, MIN_SHARE * total)).checkpoint()
+    seeds = seeds.where(F.col("seeds") >= MIN_SEEDS).checkpoint()
     if seeds.isEmpty():
         return seeds.select("context", "kind", F.lit(0.0).alias("score"))
     tokens = words.select(F.split(F.lower("text"), r"\s+").alias("w"))
@@ -89,8 +88,8 @@ def _patterns(found: DataFrame, words: DataFrame) -> DataFrame:
     )).alias("x")).select("x.*")
     followers = after.join(send_small(seeds.select("context")), "context").groupBy("context").agg(
         F.countDistinct("value").alias("followers"))
-    edges = spans.join(seeds.select("context"), "context").groupBy("context", "value").agg(
-        F.max((F.col("kind") != "other").cast("double")).alias("seed")).join(followers, "context").checkpoint()
+    pairs = spans.groupBy("context", "value").agg(F.max((F.col("kind") != "other").cast("double")).alias("seed"))
+    edges = pairs.join(followers, "context").checkpoint()
     scores = edges.select("value", F.col("seed").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
     for _ in range(PASSES):
         rated = edges.join(scores, "value").groupBy("context").agg(

@@ -195,6 +195,13 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_contexts_need_no_more_seeds_in_a_larger_corpus(spark):
+    rows = [(i, f"my phone +1 (555) 010-{1000 + i}") for i in range(3)] + [(3, "my phone 0555-123-456")]
+    rows += [(10 + i, " ".join(f"x{i}y{k} z{k} u{i}.{k}@example.com" for k in range(100))) for i in range(100)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(s.kind, s.start, s.end) for s in _by_id(found.where("doc_id = 3"))[3].spans] == [("phone", 9, 21)]
+
+
 def test_toxicity_learns_insults_in_context(spark, empty):
     rng = random.Random(4)
     rows = [(i, f"{_text(rng, 20)} you are a {rng.choice(['blorg', 'snarf'])} {_text(rng, 9)} blorg" if i % 4 == 0
