@@ -254,6 +254,18 @@ def test_repeated_passages(spark, docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_short_lines_and_short_sentences_of_repeated_passages(spark):
+    passage = "Yes. This made up passage has ten words in one sentence. No!"
+    texts = ["One here.\nAll rights reserved.", "Two there.\nall rights  reserved.\nYes. Two more.", f"Start. {passage} Thus.",
+             f"Begin. {passage} End.", "No no. " * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_passages.repeated_passages(docs)
+    left = _by_id(repeated_passages.without_passages(docs, found))
+    assert left[1].text == "Two there.\n\nYes. Two more." and left[3].text.split() == ["Begin.", "End."]
+    assert all(left[i].text == texts[i] for i in (0, 2, 4))
+    assert {r.doc_id: (r.removed_words, r.kept_in) for r in found.collect()} == {1: (3, [0]), 3: (12, [2])}
+
+
 def test_whole_pipeline_on_odd_rows(spark):
     import corpus_pipeline
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
