@@ -423,21 +423,27 @@ def load_model(spark: SparkSession, root: str, version: str | None = None) -> di
 
 
 # ------------------------------------------------------------- training
+def fitting_rows(keyed: DataFrame, min_rows: int, min_train: int) -> tuple[DataFrame, dict[str, int]]:
+    """The rows that each segment's model is fitted on, and their number by segment.
+
+    A segment with more than `min_train` rows is fitted on its own. 'Other' scores
+    the accounts of all remaining segments and is always fitted on all rows.
+    """
+    table = backoff_table(keyed.select("key1", "key2", "key3"), min_rows)
+    own = keyed.join(table.select("key1", "segment"), "key1").where(F.col("segment") != OTHER)
+    counts = own.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r["segment"]: r["n"] for r in counts if r["n"] > min_train}
+    rows = own.where(F.col("segment").isin(sorted(sizes))).unionByName(
+        keyed.withColumn("segment", F.lit(OTHER)))
+    return rows, sizes | {OTHER: keyed.count()}
+
+
 def train(panel: DataFrame, min_rows: int = MIN_SEGMENT_ROWS, min_train: int = 200,
           min_churners: int = 100, seed: int = 7) -> tuple[dict, DataFrame]:
     """Fit the model stack on a labelled panel; returns (tables, in-sample scores)."""
     spark = panel.sparkSession
-    keyed = with_keys(panel)
-    table = backoff_table(keyed.select("key1", "key2", "key3"), min_rows)
-    rows = keyed.join(table.select("key1", "segment"), "key1")
-    sizes = {r["segment"]: r["n"] for r in rows.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    trained = {s for s, n in sizes.items() if n > min_train}
-    rows = rows.where(F.col("segment").isin(sorted(trained)))
-    if OTHER not in trained:
-        # The fallback model is always available: fit it on all training rows.
-        rows = rows.unionByName(keyed.withColumn("segment", F.lit(OTHER)))
-        trained.add(OTHER)
+    rows, sizes = fitting_rows(with_keys(panel), min_rows, min_train)
+    trained = set(sizes)
     rows = with_ratios(rows).withColumn(
         "y_fit", prepare_target_column("y", F.concat_ws("|", F.col("account_id").cast("string"),
                                                           F.col("season").cast("string")), seed))
@@ -490,7 +496,7 @@ def train(panel: DataFrame, min_rows: int = MIN_SEGMENT_ROWS, min_train: int = 2
     rows = checkpointed(rows)
     cal_edges, cal = fit_calibration(rows, "capped", "y_fit")
     rows = apply_calibration_frame(rows, cal_edges, cal)
-    seg_rows = [(s, int(sizes.get(s, 0)), churn_fits[s]["mode"], float(churn_fits[s]["rate"]))
+    seg_rows = [(s, int(sizes[s]), churn_fits[s]["mode"], float(churn_fits[s]["rate"]))
                 for s in sorted(trained)]
     segments = spark.createDataFrame(seg_rows, "segment string, rows long, churn_mode string, "
                                                "churn_rate double")
