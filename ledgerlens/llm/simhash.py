@@ -126,40 +126,50 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     and are linked like others. Repeated rows each get a row; rows without an id
     take part but name no component, which is null if no row of it has an id.
     """
+    return _grouped(docs, shingle, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("least.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Each row's (doc_id, version, bits) and the `least` (doc_id, version) of its group; version is a hash of the text."""
     spark = docs.sparkSession
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             prints = fingerprints(part.column("text"), shingle)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(prints.view(np.int64)), pa.array((prints * _SCATTER).view(np.int64))],
-                ["doc_id", "bits", "node"])
+                [part.column("doc_id"), part.column("version"), pa.array(prints.view(np.int64)),
+                 pa.array((prints * _SCATTER).view(np.int64))], ["doc_id", "version", "bits", "node"])
 
-    path, schema = work_path(spark, "fingerprints"), "doc_id long, bits long, node long"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hash_texts, schema).write.parquet(path)
+    path, schema = work_path(spark, "fingerprints"), "doc_id long, version long, bits long, node long"
+    version = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs.select(F.col("doc_id").cast("long"), "text", version.alias("version")).mapInArrow(
+        hash_texts, schema).write.parquet(path)
     rows = spark.read.schema(schema).parquet(path)
     total = rows.count()
-    kinds = rows.groupBy("node", "bits").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    named_row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))
+    kinds = rows.groupBy("node", "bits").agg(F.min(named_row).alias("first"), F.count("*").alias("copies")).checkpoint()
     roots = connected(_links(kinds, radius))
     named = kinds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = named.join(least, "root").select("node", "copies", "component_id")
-    return join_counted(rows, named, "node", "copies", total).select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    least = named.groupBy("root").agg(F.min("first").alias("least"))
+    named = named.join(least, "root").select("node", "copies", "least")
+    return join_counted(rows, named, "node", "copies", total).select("doc_id", "version", "bits", "least")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """docs with only the smallest doc_id of each near-duplicate group; all columns stay.
+    """docs with one row, of the smallest doc_id, of each near-duplicate group; all columns stay.
 
-    Of rows that repeat an id, one stays. Rows without an id stay, since nothing
-    can name them.
+    Different texts that share an id are judged apart. Rows without an id stay,
+    since nothing can name them.
     """
-    found = near_duplicates(docs, shingle, radius).where("doc_id is not null")
-    ids = found.groupBy("doc_id").agg(F.max(F.col("component_id") < F.col("doc_id")).alias("copy"),
-                                      F.count("*").alias("rows")).checkpoint()
-    single = docs.join(ids.where("copy or rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("not copy and rows > 1").select("doc_id"), "doc_id", "left_semi")
-    return single.select(*docs.columns).unionByName(repeated.dropDuplicates(["doc_id"]).select(*docs.columns))
+    key = ["doc_id", "_version"]
+    found = _grouped(docs, shingle, radius).where("doc_id is not null").withColumnRenamed("version", "_version")
+    copy = F.struct("doc_id", "_version") != F.struct("least.doc_id", "least.version")
+    ids = found.groupBy(*key).agg(F.max(copy).alias("copy"), F.count("*").alias("rows")).checkpoint()
+    rows = docs.withColumn("_version", F.xxhash64(F.coalesce("text", F.lit(""))))
+    single = rows.join(ids.where("copy or rows > 1").select(*key), key, "left_anti")
+    repeated = rows.join(ids.where("not copy and rows > 1").select(*key), key, "left_semi")
+    return single.select(*docs.columns).unionByName(repeated.dropDuplicates(key).select(*docs.columns))
 
 
 def _links(kinds: DataFrame, radius: int) -> DataFrame:

@@ -149,6 +149,14 @@ def test_near_duplicates(docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(6)
+    a, b, c = (_text(rng, 200) for _ in range(3))
+    rows = [(1, a), (5, a), (5, b), (7, b), (8, c), (8, c), (8, c.upper())]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == [(1, a), (5, b), (8, c)]
+
+
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_ROWS", 8)
     rng = random.Random(5)
