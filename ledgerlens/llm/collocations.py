@@ -22,17 +22,19 @@ from pyspark.sql.types import DecimalType
 
 from ledgerlens.llm.documents import read
 from ledgerlens.llm.skew import send_small
-from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, text_buffer
+from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, mix, text_buffer
 from ledgerlens.session import work_path
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS, CHUNK = 400_000, 1 << 19  # bounds the memory of a task
 LONGEST, LEAST, TOP = 5, 100, 2000
+SHARED_IDS = 2_000_000  # 16 MB for each worker
 _PIECE_END, _SPACE = np.zeros(256, bool), np.zeros(256, bool)
 _PIECE_END[list(b".,;:!?\n\v\f\r")] = True
 _SPACE[list(b" \t")] = True
-_WORDS = ("block long, places binary, groups binary, vocabulary array<struct<"
-          "word: string, lang: string, id: long, count: long>>")
-_PHRASES = "block long, places binary, groups binary, pairs array<struct<first: long, last: long, count: long>>"
+_WORDS = ("block long, places binary, groups binary, ids binary, vocabulary array<struct<id: long, count: long>>, "
+          "spelling array<struct<id: long, word: string, lang: string, count: long>>")
+_PHRASES = ("block long, places binary, groups binary, ids binary, "
+            "phrases array<struct<id: long, first: long, last: long, count: long>>")
 
 
 def _packed(places: np.ndarray, groups: np.ndarray) -> list[pa.Array]:
@@ -77,14 +79,15 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, _, groups = distinct(np.concatenate([h for h, _ in held]))
         texts, own = zip(*(known[i] for i in ids.tolist()))
         names = pa.array(list(langs), pa.string())
-        vocabulary = _one_list({
-            "word": pa.array(texts, pa.string()), "lang": names.take(pa.array(own, pa.int32())),
-            "id": pa.array(ids.view(np.int64)), "count": pa.array(np.bincount(groups).astype(np.int64))})
+        counts = {"id": pa.array(ids.view(np.int64)), "count": pa.array(np.bincount(groups).astype(np.int64))}
+        spelling = {"id": counts["id"], "word": pa.array(texts, pa.string()),
+                    "lang": names.take(pa.array(own, pa.int32())), "count": counts["count"]}
         return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), *_packed(np.concatenate([p for _, p in held]), groups), vocabulary],
-            ["block", "places", "groups", "vocabulary"])
+            [pa.array([block], pa.int64()), *_packed(np.concatenate([p for _, p in held]), groups),
+             pa.array([ids.tobytes()], pa.binary()), _one_list(counts), _one_list(spelling)],
+            ["block", "places", "groups", "ids", "vocabulary", "spelling"])
 
-    for part in chunks(batches):
+    for part in chunks(batches, limit=CHUNK):
         own = np.array([langs.setdefault(x, len(langs)) for x in part.column("lang").to_pylist()], np.int64)
         names = list(langs)
         salts = np.array([hash_name(x) for x in names], np.uint64)
@@ -111,28 +114,77 @@ def hash_name(name: str) -> int:
     return int(Words(data, one[0], *one, one[0]).byte_hashes(*one)[0])
 
 
-def _extend(key: tuple, block: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Keeps a block's frequent phrases and joins those at adjacent places."""
-    places = np.cumsum(np.frombuffer(block.column("places")[0].as_py(), np.int32), dtype=np.int64) if len(block) else []
-    ids = np.zeros(0, np.int64)
-    if len(places) and len(frequent):
-        groups = np.frombuffer(block.column("groups")[0].as_py(), np.int32)
-        order = np.argsort(frequent.column("group").to_numpy())
-        ids = frequent.column("id").to_numpy()[order]
-        number = np.full(int(groups.max()) + 1, -1)
-        number[frequent.column("group").to_numpy()[order]] = np.arange(len(order))
-        groups = number[groups]
-        places, groups = places[groups >= 0], groups[groups >= 0]
-        next_to = np.flatnonzero(places[1:] == places[:-1] + 1)
-        pairs, _, joined = distinct(groups[next_to] * len(ids) + groups[next_to + 1])
-        places = places[next_to]
-    else:
-        places, pairs, joined = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first, last = (pairs // len(ids), pairs % len(ids)) if len(ids) else (pairs, pairs)
-    found = _one_list({"first": pa.array(ids[first]), "last": pa.array(ids[last]),
-                       "count": pa.array(np.bincount(joined, minlength=len(pairs)).astype(np.int64))})
-    return pa.Table.from_arrays([pa.array([key[0].as_py()], pa.int64()), *_packed(places, joined), found],
-                                ["block", "places", "groups", "pairs"])
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of a block's occurrences, the group of each, and the ids of the groups."""
+    return (np.cumsum(np.frombuffer(row["places"], np.int32), dtype=np.int64), np.frombuffer(row["groups"], np.int32),
+            np.frombuffer(row["ids"], np.uint64))
+
+
+def _adjacent(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Joins phrases at adjacent places: places and groups of what they form; ids, first and last phrases of the groups."""
+    places, groups, ids = _unpacked(row)
+    near = np.flatnonzero(places[1:] == places[:-1] + 1)
+    pairs, _, joined = distinct(groups[near].astype(np.int64) * len(ids) + groups[near + 1])
+    first, last = ids[pairs // max(len(ids), 1)], ids[pairs % max(len(ids), 1)]
+    return places[near], joined, mix(first * np.uint64(0x9E3779B97F4A7C15) + last), first, last
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            _, groups, ids, _, _ = _adjacent(row)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ids), row["block"])), pa.array(ids.view(np.int64)),
+                 pa.array(np.bincount(groups, minlength=len(ids)).astype(np.int64))], ["block", "id", "count"])
+
+
+def _keep(row: dict, frequent: np.ndarray, join: bool) -> pa.RecordBatch:
+    """The occurrences of a block, or of its adjacent phrases, whose group is among the sorted frequent ids."""
+    places, groups, ids, first, last = _adjacent(row) if join else (*_unpacked(row), *2 * [_unpacked(row)[2]])
+    at = np.minimum(np.searchsorted(frequent, ids), max(len(frequent) - 1, 0))
+    known = frequent[at] == ids if len(frequent) else np.zeros(len(ids), bool)
+    number = np.cumsum(known) - 1
+    held = known[groups] if len(groups) else np.zeros(0, bool)
+    places, groups = places[held], number[groups[held]]
+    fields = {"id": ids, "first": first, "last": last}
+    found = {k: pa.array(v[known].view(np.int64)) for k, v in fields.items()}
+    found["count"] = pa.array(np.bincount(groups, minlength=int(known.sum())).astype(np.int64))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row["block"]], pa.int64()), *_packed(places, groups), pa.array([ids[known].tobytes()], pa.binary()),
+         _one_list(found)], ["block", "places", "groups", "ids", "phrases"])
+
+
+def _semi_join(blocks: DataFrame, counts: DataFrame, least: int, join: bool, shared_ids: int) -> DataFrame:
+    """Stores the occurrences of all groups that `counts` (block, id, count) shows to be frequent.
+
+    Up to `shared_ids` frequent ids are sent to all workers. More of them are
+    dealt out, so that each block only gets its own.
+    """
+    frequent = _store(counts.groupBy("id").agg(F.sum("count").alias("f")).where(F.col("f") >= least).select("id"),
+                      "frequent")
+    blocks = blocks.select("block", "places", "groups", "ids")
+    if frequent.count() <= shared_ids:
+        ids = np.sort(np.array([r.id for r in frequent.toLocalIterator()], np.int64).view(np.uint64))
+        shared = blocks.sparkSession.sparkContext.broadcast(ids)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    yield _keep(row, shared.value, join)
+
+        return _store(blocks.mapInArrow(run, _PHRASES), "occurrences")
+
+    def one(block: pa.Table, own: pa.Table) -> pa.Table:
+        ids = np.sort(own.column("id").to_numpy().view(np.uint64))
+        return pa.Table.from_batches([_keep(row, ids, join) for row in block.to_pylist()], _keep_schema())
+
+    own = counts.join(frequent, "id").select(F.col("block").alias("of"), "id")
+    return _store(blocks.groupBy("block").cogroup(own.groupBy("of")).applyInArrow(one, _PHRASES), "occurrences")
+
+
+def _keep_schema() -> pa.Schema:
+    empty = {"block": 0, "places": b"", "groups": b"", "ids": b""}
+    return _keep(empty, np.zeros(0, np.uint64), False).schema
 
 
 def _store(frame: DataFrame, name: str) -> DataFrame:
@@ -141,37 +193,37 @@ def _store(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
+def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST,
+         shared_ids: int = SHARED_IDS) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to `longest` words that occur at least `least` times in their language.
 
-    Returns the phrases (words array<long>, f long) and the entries of the
-    blocks' vocabularies (word, lang, id, count), which say what the words are.
-    A-Z count as a-z; a null text has no words, a null language is 'und';
-    repeated rows count each time. Words are told apart by 64-bit hashes. Of an
-    empty table, or one without frequent words, the phrases are empty.
+    Returns the phrases (words array<long>, f long) and what the words are: id,
+    word, lang and count, once for each block that has the word. A-Z count as
+    a-z; a null text has no words, a null language is 'und'; repeated rows count
+    each time. Words are told apart by 64-bit hashes. Of an empty table, or one
+    without frequent words, the phrases are empty.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     blocks = _store(docs.mapInArrow(_word_blocks, _WORDS), "words")
-    vocabulary = blocks.select("block", F.posexplode("vocabulary").alias("group", "entry"))
-    entries = vocabulary.select("block", "group", "entry.id", "entry.count")
-    level = _store(entries.groupBy("id").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-                   .select("id", F.array("id").alias("words"), "f"), "frequent")
-    phrases = level
-    frequent = entries.join(send_small(level.select("id")), "id")
-    for _ in range(longest - 1):
-        blocks = _store(blocks.select("block", "places", "groups").groupBy("block")
-                        .cogroup(frequent.select(F.col("block").alias("of"), "group", "id").groupBy("of"))
-                        .applyInArrow(_extend, _PHRASES), "occurrences")
-        pairs = blocks.select("block", F.posexplode("pairs").alias("group", "pair")).select("block", "group", "pair.*")
-        counted = pairs.groupBy("first", "last").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-        start = level.select(F.col("id").alias("first"), "words")
-        end = level.select(F.col("id").alias("last"), F.slice("words", -1, 1).alias("_end"))
-        level = _store(counted.join(start, "first").join(end, "last").select(
-            "first", "last", F.xxhash64("first", "last").alias("id"), F.concat("words", "_end").alias("words"), "f"),
-            "frequent")
-        frequent = pairs.join(send_small(level.select("first", "last", "id")), ["first", "last"])
-        phrases = phrases.unionByName(level.select("id", "words", "f"))
-    return phrases.select("words", "f"), vocabulary.select("entry.*")
+    spelling = blocks.select(F.explode("spelling").alias("entry")).select("entry.*")
+    counts = blocks.select("block", F.explode("vocabulary").alias("entry")).select("block", "entry.*")
+    level, phrases = None, None
+    for size in range(1, longest + 1):
+        blocks = _semi_join(blocks, counts, least, size > 1, shared_ids)
+        # Counted again by both parts, which tells apart phrases whose ids are equal by chance.
+        found = (blocks.select(F.explode("phrases").alias("phrase")).select("phrase.*").groupBy("id", "first", "last")
+                 .agg(F.sum("count").alias("f")).where(F.col("f") >= least))
+        if level is None:
+            found = found.select("id", F.array("id").alias("words"), "f")
+        else:
+            start = level.select(F.col("id").alias("first"), "words")
+            end = level.select(F.col("id").alias("last"), F.slice("words", -1, 1).alias("_end"))
+            found = found.join(start, "first").join(end, "last").select(
+                "id", F.concat("words", "_end").alias("words"), "f")
+        level = _store(found, "phrases")
+        phrases = phrases.unionByName(level) if phrases else level
+        counts = blocks.select("block", "places", "groups", "ids").mapInArrow(_count, "block long, id long, count long")
+    return phrases.select("words", "f"), spelling
 
 
 def _score(a: str, n: str, l: str, r: str) -> Column:

@@ -114,8 +114,10 @@ def test_phrases_equal_counts_of_all_phrases(spark):
         for _ in range(60))) for _ in range(80)]
     rows += [("en", t) for t in ODD] + rows[:5] + [("xx", None), ("zz", "rare words only")]
     docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "1 as id", "'x' as word")
-    got = [tuple(r) for r in collocations.rank(*collocations.mine(docs.repartition(3), 8), 40).collect()]
-    assert sorted(got) == _phrases_by_counting(rows, 8, 40) and len(got) > 50
+    for shared_ids in (collocations.SHARED_IDS, 0):  # frequent ids sent to all workers, or dealt out
+        mined = collocations.mine(docs.repartition(3), 8, shared_ids=shared_ids)
+        got = [tuple(r) for r in collocations.rank(*mined, 40).collect()]
+        assert sorted(got) == _phrases_by_counting(rows, 8, 40) and len(got) > 50
     assert collocations.rank(*collocations.mine(docs.where("false"), 8)).count() == 0
 
 
