@@ -131,10 +131,15 @@ def store_features(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
 OPPORTUNITY_DAYS = 420
 
 
-def opportunity_frame(src, cut=DEFAULT_CUT) -> DataFrame:
+def recent_opportunities(src, cut=DEFAULT_CUT) -> DataFrame:
+    """The latest version of each opportunity, if it was changed lately."""
     opps = src.opportunities.where(F.col("modified_at") <= ts_lit(cut))
     latest = latest_per_key(opps, ["opportunity_id"], ["modified_at", "probability"])
-    recent = latest.where(age_window("modified_at", cut, 0, OPPORTUNITY_DAYS))
+    return latest.where(age_window("modified_at", cut, 0, OPPORTUNITY_DAYS))
+
+
+def opportunity_frame(src, cut=DEFAULT_CUT) -> DataFrame:
+    recent = recent_opportunities(src, cut)
     base = recent.groupBy("parent_id").agg(
         F.count(F.lit(1)).alias("opp_count"),
         F.coalesce(F.avg("probability"), F.lit(0.0)).alias("mean_probability"),

@@ -67,18 +67,21 @@ def _process_batch(key: str, target: str, quarantine: str):
     return run
 
 
-def ingest(spark: SparkSession, source: str, schema, key: str, target: str,
-           quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Consume everything available under ``source`` and stop."""
+def open_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's files as a stream, also where the table is a single file."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, source):
-        stream = reader.load(source)
-    else:
-        # A table stored as a single file: watch its folder for that name.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).load(folder)
+        return reader.load(source)
+    folder, name = source.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).load(folder)
+
+
+def ingest(spark: SparkSession, source: str, schema, key: str, target: str,
+           quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Consume everything available under ``source`` and stop."""
+    stream = open_stream(spark, source, schema, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(_process_batch(key, target, quarantine))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

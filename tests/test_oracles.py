@@ -4,10 +4,10 @@ small table copy with nulls, repeated rows and repeated keys."""
 import duckdb
 import pytest
 
-from ledgerlens.plans import (engagement, evaluation, loads, profile, quality, revenue, scores,
-                              segments, usage)
+from ledgerlens.plans import (categories, cohorts, drift, engagement, evaluation, late_data, loads, profile,
+                              quality, revenue, scores, segments, usage)
 from ledgerlens.sources.tables import SOURCE_TABLES
-from ledgerlens.streaming import merge
+from ledgerlens.streaming import ledger, merge
 from tests.compare import assert_same
 
 QUERIES = {
@@ -57,6 +57,11 @@ QUERIES = {
     "lift_pareto": (evaluation.lift_pareto, evaluation.LIFT_PARETO_SQL),
     "binned_mape": (evaluation.binned_mape, evaluation.BINNED_MAPE_SQL),
     "churn_gains_table": (evaluation.churn_gains_table, evaluation.CHURN_GAINS_TABLE_SQL),
+    "late_data_rescore": (late_data.late_data_rescore, late_data.LATE_DATA_RESCORE_SQL),
+    "cohort_revenue_curves": (cohorts.cohort_revenue_curves, cohorts.COHORT_REVENUE_CURVES_SQL),
+    "score_drift": (drift.score_drift, drift.SCORE_DRIFT_SQL),
+    "category_detail_features": (categories.category_detail_features, categories.CATEGORY_DETAIL_FEATURES_SQL),
+    "account_day_ledger": (ledger.account_day_ledger, ledger.ACCOUNT_DAY_LEDGER_SQL),
     "quantile_bins": (segments.quantile_bins, segments.QUANTILE_BINS_SQL),
 }
 
