@@ -22,8 +22,9 @@ from ledgerlens.llm.tokenizing import tokenizer_file
 from ledgerlens.llm.words import Words, chunks, distinct, text_buffer
 
 SPACE_MARK = "▁"  # how pieces write a space
-TABLE_SEGMENTS = 3_000_000  # the table starts anew beyond this size, which bounds a worker's memory
-DECODED_IDS = 2_000_000  # ids decoded at once
+TABLE_SEGMENTS = 1_000_000  # the table starts anew beyond this size, which bounds a worker's memory
+DECODED_IDS = 300_000  # ids decoded at once
+CHUNK = 1 << 19  # bytes of text encoded at once; longer texts stand alone
 _codecs: dict[int, "PieceCodec"] = {}
 
 
@@ -229,7 +230,7 @@ def share_model(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """Pieces of every text: doc_id, ids array<int>, starts array<long>, n_bytes long.
+    """Pieces of every text: doc_id, ids array<int>, starts array<int>, n_bytes long.
 
     `starts` are byte offsets in the text's UTF-8 form: a piece ends where the
     next one begins, the last one at n_bytes. A character without a piece of its
@@ -241,18 +242,18 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(content)
-        for part in chunks(batches):
+        for part in chunks(batches, limit=CHUNK):
             ids, starts, bounds = codec.encode(part.column("text"))
             at = pa.array(bounds, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(at, pa.array(ids, pa.int32())),
-                 pa.ListArray.from_arrays(at, pa.array(starts, pa.int64())),
+                 pa.ListArray.from_arrays(at, pa.array(starts, pa.int32())),
                  pa.array(np.diff(text_buffer(part.column("text"))[1]), pa.int64())],
                 ["doc_id", "ids", "starts", "n_bytes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, ids array<int>, starts array<long>, n_bytes long")
+        run, f"doc_id {kind}, ids array<int>, starts array<int>, n_bytes long")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
