@@ -82,18 +82,19 @@ def _patterns(found: DataFrame, words: DataFrame) -> DataFrame:
     seeds = seeds.where(F.col("seeds") >= MIN_SEEDS).checkpoint()
     if seeds.isEmpty():
         return seeds.select("context", "kind", F.lit(0.0).alias("score"))
+    # What follows each two words is counted by their hash before any join: one row for each context meets the seeds.
     tokens = words.select(F.split(F.lower("text"), r"\s+").alias("w"))
     after = tokens.select(F.explode(F.expr(
-        "transform(slice(w, 1, greatest(size(w) - 2, 0)), (a, i) -> struct(concat(a, ' ', w[i + 1]) as context, w[i + 2] as value))"
-    )).alias("x")).select("x.*")
-    followers = after.join(send_small(seeds.select("context")), "context").groupBy("context").agg(
-        F.countDistinct("value").alias("followers"))
-    pairs = spans.groupBy("context", "value").agg(F.max((F.col("kind") != "other").cast("double")).alias("seed"))
+        "transform(slice(w, 1, greatest(size(w) - 2, 0)), (a, i) -> xxhash64(concat(a, ' ', w[i + 1])))")).alias("key"))
+    followers = after.groupBy("key").agg(F.count("*").alias("followers")).join(
+        send_small(seeds.select("context", F.xxhash64(F.regexp_replace("context", r"\s+", " ")).alias("key"))), "key").drop("key")
+    pairs = spans.groupBy("context", "value").agg(F.max((F.col("kind") != "other").cast("double")).alias("seed"),
+                                                  F.count("*").alias("n"))
     edges = pairs.join(followers, "context").checkpoint()
     scores = edges.select("value", F.col("seed").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
     for _ in range(PASSES):
         rated = edges.join(scores, "value").groupBy("context").agg(
-            (F.sum("score") / F.greatest(F.max("followers"), F.count("*"))).alias("score")).checkpoint()
+            (F.sum(F.col("score") * F.col("n")) / F.greatest(F.max("followers"), F.sum("n"))).alias("score")).checkpoint()
         scores = edges.join(rated, "context").groupBy("value").agg(
             F.max(F.greatest("seed", "score")).alias("score"))
     return rated.join(seeds, "context").select("context", "kind", "score")
