@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
     `first_word` counts from 0. Items of fewer than five words and rows without
     an id take no part, nor do null and empty texts. Repeated rows count once;
-    texts that share an id are searched one by one.
+    texts that share an id are searched one by one, and `version`, a hash of the
+    text, tells them apart.
     """
     items = (benchmark.select("item_id", _shingles(F.col("text")).alias("words")).where("item_id is not null")
              .select("item_id", _runs("words").alias("item")).where("size(item) > 0").distinct())
@@ -74,22 +75,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         F.collect_set(F.struct((F.col("at") - F.col("place")).alias("start"), "n")).alias("windows")).checkpoint()
 
     spans = rows.join(send_small(windows), ["doc_id", "version"]).select(
-        "doc_id", _runs("words").alias("all"), "windows")
-    spans = spans.select("doc_id", F.expr(
+        "doc_id", "version", _runs("words").alias("all"), "windows")
+    spans = spans.select("doc_id", "version", F.expr(
         "transform(windows, w -> struct(greatest(w.start, 0) as first_word, w.n as n, "
         "slice(all, greatest(w.start, 0) + 1, w.n + least(w.start, 0)) as window))").alias("windows"))
-    spans = spans.select("doc_id", F.inline("windows")).withColumn("bits", _fingerprint("window"))
+    spans = spans.select("doc_id", "version", F.inline("windows")).withColumn("bits", _fingerprint("window"))
     blocks = items.select("item_id", "n", "item", "item_bits", F.explode(_blocks("item_bits")).alias("key"))
     near = spans.select("*", F.explode(_blocks("bits")).alias("key")).join(
         send_small(blocks), ["n", "key"]).where(F.expr(f"bit_count(bits ^ item_bits) <= {RADIUS}"))
-    near = near.dropDuplicates(["doc_id", "item_id", "first_word", "bits"])
+    near = near.dropDuplicates(["doc_id", "version", "item_id", "first_word", "bits"])
     alike = near.withColumn("similarity", _similarity("window", "item")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("place"), "n")).alias("best")
-    return alike.groupBy("doc_id", "item_id").agg(best).select(
+    return alike.groupBy("doc_id", "version", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.place")).alias("first_word"),
-        (F.col("best.n") + SHINGLE - 1).alias("n_words"))
+        (F.col("best.n") + SHINGLE - 1).alias("n_words"), "version")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in any document."""
-    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")).drop("version")

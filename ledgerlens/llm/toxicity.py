@@ -139,7 +139,10 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = LABEL_SAMPLE) -> Gramma
             if not len(words.starts):
                 continue
             keys = _keys(words)
-            around = np.roll(keys[0], 1) * np.uint64(3) + np.roll(keys[0], -1)
+            before, after = np.zeros_like(keys[0]), np.zeros_like(keys[0])  # 0 beyond the ends of a text
+            inside = words.rows[1:] == words.rows[:-1]
+            before[1:][inside], after[:-1][inside] = keys[0][:-1][inside], keys[0][1:][inside]
+            around = before * np.uint64(3) + after
             key, seen = np.concatenate(keys), np.tile(around, len(keys))
             pairs = np.unique(np.stack([key, seen], 1)[key != 0], axis=0).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["key", "seen"])

@@ -223,6 +223,25 @@ def test_toxicity_learns_insults_in_context(spark, empty):
     assert toxicity.score_toxicity(docs, toxicity.fit(docs, labels.limit(0))).where("predicted = 1").count() == 0
 
 
+def test_toxicity_does_not_depend_on_neighbouring_texts(spark):
+    """Insults stand alone here, so that only the texts beside them could give them different contexts."""
+    rows = [(i, "blorg" if i % 2 else f"w{i}", i % 2) for i in range(300)]
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    scores = []
+    for order in (rows, sorted(rows, key=lambda r: r[2])):
+        docs = spark.createDataFrame([r[:2] for r in order], "doc_id long, text string").coalesce(1)
+        scores.append({r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit(docs, labels)).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_leaks_tell_texts_with_one_id_apart(spark):
+    item = "the quick brown fox jumps over the lazy dog again"
+    docs = spark.createDataFrame([(1, f"so {item} he said"), (1, "nothing of the kind is written here at all")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    leaking = docs.selectExpr("*", "xxhash64(text) as version").join(found, ["doc_id", "version"], "left_semi")
+    assert [r.text[:2] for r in leaking.collect()] == ["so"]
+
+
 def test_clause_patterns():
     rows = clause_grammar.table()
     found = [clause_grammar.match(rows, [clause_grammar.SYMBOLS.index(s) for s in x + "|"]) for x in ("TOI", "I", "ROI", "NOI", "NOOOI", "HOT")]
