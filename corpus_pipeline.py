@@ -29,7 +29,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that hold a passage of the benchmark."""
     leaks = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaking = leaks.select(F.col("doc_id").alias("_leaking_id"), F.col("version").alias("_leaking_text")).distinct()
+    same = (F.col("doc_id") == F.col("_leaking_id")) & (F.xxhash64("text") == F.col("_leaking_text"))
+    return docs.join(leaking, same, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
