@@ -4,8 +4,8 @@ small table copy with nulls, repeated rows and repeated keys."""
 import duckdb
 import pytest
 
-from ledgerlens.plans import (categories, cohorts, drift, engagement, evaluation, late_data, loads, profile,
-                              quality, revenue, scores, segments, usage)
+from ledgerlens.plans import (categories, cohorts, drift, engagement, evaluation, late_data, loads, payers,
+                              profile, quality, readiness, revenue, scores, segments, survival, usage)
 from ledgerlens.sources.tables import SOURCE_TABLES
 from ledgerlens.streaming import ledger, merge
 from tests.compare import assert_same
@@ -62,6 +62,9 @@ QUERIES = {
     "score_drift": (drift.score_drift, drift.SCORE_DRIFT_SQL),
     "category_detail_features": (categories.category_detail_features, categories.CATEGORY_DETAIL_FEATURES_SQL),
     "account_day_ledger": (ledger.account_day_ledger, ledger.ACCOUNT_DAY_LEDGER_SQL),
+    "source_readiness": (readiness.source_readiness, readiness.SOURCE_READINESS_SQL),
+    "churn_survival": (survival.churn_survival, survival.CHURN_SURVIVAL_SQL),
+    "payer_value": (payers.payer_value, payers.PAYER_VALUE_SQL),
     "quantile_bins": (segments.quantile_bins, segments.QUANTILE_BINS_SQL),
 }
 
