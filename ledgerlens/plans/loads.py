@@ -234,9 +234,10 @@ def category_profile(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
     return category_profile_frame(Sources(spark, data_dir), cut)
 
 
-def churn_label_frame(src, cut=DEFAULT_CUT, days: int = 90) -> DataFrame:
+def churn_label_frame(src, cut=DEFAULT_CUT, days: int = 90, accounts: DataFrame | None = None) -> DataFrame:
+    """(account_id, churn_<days>) of the accounts given, by default those active at the cut."""
     from ledgerlens.functions.time import days_after_window
-    pop = active_accounts(src, cut).select("account_id")
+    pop = accounts if accounts is not None else active_accounts(src, cut).select("account_id")
     later = src.loads.where((F.col("party_type") == 1) & (F.col("status_category") == 2)
                             & (F.col("amount") > 1) & days_after_window("ts", cut, 1, days))
     kept = later.select("account_id").distinct().withColumn("_loaded", F.lit(1))

@@ -34,11 +34,12 @@ def trailing_revenue(spark, data_dir, cut=DEFAULT_CUT) -> DataFrame:
     return trailing_revenue_frame(Sources(spark, data_dir), cut)
 
 
-def ltv_label_frame(src, cut=DEFAULT_CUT, days: int = 365) -> DataFrame:
+def ltv_label_frame(src, cut=DEFAULT_CUT, days: int = 365, accounts: DataFrame | None = None) -> DataFrame:
+    """(account_id, y) of the accounts given, by default those active at the cut."""
     fees = distinct_events(src.fees.where(
         (F.col("party_type") == 1) & days_after_window("ts", cut, 1, days)), "fee_id")
     agg = fees.groupBy("account_id").agg(F.sum("amount").alias("_s"))
-    pop = active_ids(src, cut)
+    pop = accounts if accounts is not None else active_ids(src, cut)
     return pop.join(agg, "account_id", "left").select(
         "account_id",
         F.greatest(F.coalesce(F.col("_s").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("y"))

@@ -50,6 +50,10 @@ class Sources:
             self._cache[name] = self.spark.read.format(self.fmt).load(self.path(name))
         return self._cache[name]
 
+    def replace(self, name: str, frame: DataFrame) -> None:
+        """Reads `frame` wherever the table of that name is asked for."""
+        self._cache[name] = frame
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:
             return self.table(name)

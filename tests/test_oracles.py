@@ -5,7 +5,8 @@ import duckdb
 import pytest
 
 from ledgerlens.plans import (categories, cohorts, drift, engagement, evaluation, late_data, loads, payers,
-                              profile, quality, readiness, revenue, scores, segments, survival, usage)
+                              profile, quality, readiness, revenue, scores, seasons, segments, survival,
+                              usage)
 from ledgerlens.sources.tables import SOURCE_TABLES
 from ledgerlens.streaming import ledger, merge
 from tests.compare import assert_same
@@ -65,6 +66,7 @@ QUERIES = {
     "source_readiness": (readiness.source_readiness, readiness.SOURCE_READINESS_SQL),
     "churn_survival": (survival.churn_survival, survival.CHURN_SURVIVAL_SQL),
     "payer_value": (payers.payer_value, payers.PAYER_VALUE_SQL),
+    "panel_seasons": (seasons.panel_seasons, seasons.PANEL_SEASONS_SQL),
     "quantile_bins": (segments.quantile_bins, segments.QUANTILE_BINS_SQL),
 }
 
