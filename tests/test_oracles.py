@@ -4,8 +4,8 @@ small table copy with nulls, repeated rows and repeated keys."""
 import duckdb
 import pytest
 
-from ledgerlens.plans import (categories, cohorts, drift, engagement, evaluation, late_data, loads, payers,
-                              profile, quality, readiness, revenue, scores, seasons, segments, survival,
+from ledgerlens.plans import (backfill, categories, cohorts, drift, engagement, evaluation, late_data, loads,
+                              payers, profile, quality, readiness, revenue, scores, seasons, segments, survival,
                               usage)
 from ledgerlens.sources.tables import SOURCE_TABLES
 from ledgerlens.streaming import ledger, merge
@@ -67,6 +67,7 @@ QUERIES = {
     "churn_survival": (survival.churn_survival, survival.CHURN_SURVIVAL_SQL),
     "payer_value": (payers.payer_value, payers.PAYER_VALUE_SQL),
     "panel_seasons": (seasons.panel_seasons, seasons.PANEL_SEASONS_SQL),
+    "scoring_backfill": (backfill.scoring_backfill, backfill.SCORING_BACKFILL_SQL),
     "quantile_bins": (segments.quantile_bins, segments.QUANTILE_BINS_SQL),
 }
 
