@@ -1,18 +1,9 @@
-"""Train, save, load, score and publish the per-segment lifetime-value models.
+"""Train, score and publish the per-segment lifetime-value models.
 
-Training, on a panel at a past cut (``M`` = all segments in the same passes):
-
-  segments -> prepared target -> target encodings (city, campaign)
-  -> churn logit on screened features (retries at lower correlation limits)
-  -> PCA of standardized features and churn probability
-  -> binned target encodings of the components
-  -> significance screening, then ratio and raw features
-  -> median regression (fallbacks: simpler features, then intercept only)
-  -> tail cap -> calibration bins and factors.
-
-Every step is either a Spark aggregate/join or one Arrow pass that reduces
-rows to per-segment matrices; a model is a set of small Parquet tables under
-a version folder with a commit marker, so scoring only sees complete models.
+Models are fitted by `segment_models` on all features of the panels at past cuts,
+and saved in versions, so scoring only sees complete ones. The single steps that
+the jobs in `stages` show one by one are here too: churn logit with retries,
+components, significance screening and median regression with fallbacks.
 """
 
 from __future__ import annotations
@@ -23,66 +14,31 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions import measures as M
 from ledgerlens.functions.time import as_datetime, ts_lit
-from ledgerlens.operators.linalg import correlation_from_cross, ols_from_moments, solve_psd, \
-    t_two_sided_p
-from ledgerlens.operators.moments import centered_moments, params_frame, \
-    weighted_normal_equations
-from ledgerlens.operators.ordered import checkpointed, exact_quantiles
-from ledgerlens.plans.calibration import apply_calibration_frame, apply_cap, fit_calibration, \
-    fit_cap
-from ledgerlens.plans.encoding import (STATS, apply_binned_encoding_frame, apply_encoding,
-                                       fit_binned_encoding, fit_target_encoding, segment_y_stats)
+from ledgerlens.operators.linalg import ols_from_moments, solve_psd, t_two_sided_p
+from ledgerlens.operators.moments import centered_moments, weighted_normal_equations
+from ledgerlens.operators.ordered import checkpointed
+from ledgerlens.plans import segment_models
+from ledgerlens.plans.evaluation import evaluation_report_frame
 from ledgerlens.plans.modeling import fit_quantile, pca_from_moments, screen
-from ledgerlens.plans.panel import build_panel_frame
-from ledgerlens.plans.population import DEFAULT_CUT, TRAIN_CUT
+from ledgerlens.plans.panel import TRAINING_CUTS, build_panel_frame, training_panel_frame
+from ledgerlens.plans.population import DEFAULT_CUT
 from ledgerlens.plans.profile import band_expr
-from ledgerlens.plans.segments import MIN_SEGMENT_ROWS, OTHER, backoff_table, route_frame, \
-    uniform_hash
+from ledgerlens.plans.scores import new_account_frame
+from ledgerlens.plans.segments import MIN_SEGMENT_ROWS, OTHER, uniform_hash
 from ledgerlens.session import lasting_table, work_path
-from ledgerlens.sources.sinks import append_run, committed_runs, time_ordered_id
+from ledgerlens.sources.sinks import append_run, append_table, committed_runs, read_committed
 from ledgerlens.sources.tables import Sources
 
-NUMERIC = ["load_count", "load_sum", "load_sd", "load_geomean", "load_cv", "load_max",
-           "hours_since_first", "hours_since_last", "active_months", "request_count",
-           "lt_count", "lt_sum", "lt_max", "lt_active_months", "b1_sum", "b2_sum", "b3_sum",
-           "first_day_sum", "usage_sum", "usage_count", "rev_lt_sum", "rev_90d_sum",
-           "rev_lt_count", "sent_count", "opened_count", "store_count", "tenure",
-           "trailing_revenue", "prior_ltv", "prior_churn"]
-CATEGORICAL = {"city": "city", "campaign": "utm_campaign"}
-RAW_FIVE = ["rev_90d_sum", "prior_ltv", "ru_sum", "load_sum", "trailing_revenue"]
-RATIOS = ["ratio_revenue_volume", "ratio_usage_revenue", "ratio_recency_tenure",
-          "ratio_prior_trailing", "ratio_trailing_tenure"]
 # Largest standardized logit coefficient taken as converged.
 DIVERGED = 50.0
 
 
 # ---------------------------------------------------------------- inputs
-def with_keys(panel: DataFrame) -> DataFrame:
-    vertical = F.when(F.col("signup_vertical").isin("None", ""), F.lit("Unknown")).otherwise(
-        F.col("signup_vertical"))
-    country = F.when(F.col("country").isin("None", ""), F.lit("Unknown")).otherwise(
-        F.col("country"))
-    out = panel.withColumn("vertical", vertical).withColumn("country_key", country) \
-        .withColumn("band", band_expr("tenure"))
-    return out.withColumn("key1", F.concat_ws(" ", "vertical", "country_key", "band")) \
-        .withColumn("key2", F.concat_ws(" ", "vertical", "band")).withColumn("key3", F.col("vertical"))
-
-
-def with_ratios(df: DataFrame) -> DataFrame:
-    d = M.d
-    return df.select(
-        "*",
-        (F.col("rev_lt_sum") / d("lt_sum")).alias("ratio_revenue_volume"),
-        (F.col("ru_sum") / d("rev_90d_sum")).alias("ratio_usage_revenue"),
-        (F.col("hours_since_last") / d("tenure")).alias("ratio_recency_tenure"),
-        (d("prior_ltv") / d("trailing_revenue")).alias("ratio_prior_trailing"),
-        (F.col("trailing_revenue") / d("tenure")).alias("ratio_trailing_tenure"))
 
 
 def prepare_target_column(y, key, seed: int = 7):
@@ -113,10 +69,6 @@ def _dot(names: list[str], prefix: str, cols: dict | None = None):
     return expr
 
 
-def _long_table(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
-
-
 # ------------------------------------------------------------------ churn
 def fit_churn(rows: DataFrame, features: list[str], limits=(0.9, 0.85, 0.5),
               max_iters=(25, 25, 100), min_churners: int = 100) -> dict:
@@ -391,166 +343,6 @@ def predict_ltv_frame(rows: DataFrame, table: DataFrame) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------ model I/O
-MODEL_TABLES = ("segments", "level_encoding", "churn", "pca", "bin_edges", "bin_stats",
-                "segment_stats", "coefficients", "cap", "calibration_edges", "calibration")
-
-
-def save_model(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-               created_at) -> str:
-    """Write every table under a new version folder, then the commit marker."""
-    version = time_ordered_id()
-    folder = f"{root.rstrip('/')}/run_id={version}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    meta = spark.createDataFrame([(version, as_datetime(created_at))],
-                                 "version string, created_at timestamp_ntz")
-    meta.write.mode("overwrite").parquet(f"{folder}/meta")
-    from ledgerlens.sources.sinks import write_marker
-    write_marker(spark, folder)
-    return version
-
-
-def load_model(spark: SparkSession, root: str, version: str | None = None) -> dict:
-    runs = committed_runs(spark, root)
-    if not runs:
-        raise FileNotFoundError(f"no committed model under {root}")
-    v = version or runs[-1]
-    folder = f"{root.rstrip('/')}/run_id={v}"
-    out = {n: spark.read.parquet(f"{folder}/{n}") for n in MODEL_TABLES}
-    out["meta"] = spark.read.parquet(f"{folder}/meta")
-    return out
-
-
-# ------------------------------------------------------------- training
-def fitting_rows(keyed: DataFrame, min_rows: int, min_train: int) -> tuple[DataFrame, dict[str, int]]:
-    """The rows that each segment's model is fitted on, and their number by segment.
-
-    A segment with more than `min_train` rows is fitted on its own. 'Other' scores
-    the accounts of all remaining segments and is always fitted on all rows.
-    """
-    table = backoff_table(keyed.select("key1", "key2", "key3"), min_rows)
-    own = keyed.join(table.select("key1", "segment"), "key1").where(F.col("segment") != OTHER)
-    counts = own.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = {r["segment"]: r["n"] for r in counts if r["n"] > min_train}
-    rows = own.where(F.col("segment").isin(sorted(sizes))).unionByName(
-        keyed.withColumn("segment", F.lit(OTHER)))
-    return rows, sizes | {OTHER: keyed.count()}
-
-
-def train(panel: DataFrame, min_rows: int = MIN_SEGMENT_ROWS, min_train: int = 200,
-          min_churners: int = 100, seed: int = 7) -> tuple[dict, DataFrame]:
-    """Fit the model stack on a labelled panel; returns (tables, in-sample scores)."""
-    spark = panel.sparkSession
-    rows, sizes = fitting_rows(with_keys(panel), min_rows, min_train)
-    trained = set(sizes)
-    rows = with_ratios(rows).withColumn(
-        "y_fit", prepare_target_column("y", F.concat_ws("|", F.col("account_id").cast("string"),
-                                                          F.col("season").cast("string")), seed))
-    rows = checkpointed(rows)
-
-    enc = checkpointed(fit_target_encoding(rows, {k: F.trim(F.col(v)) for k, v in
-                                                  CATEGORICAL.items()}, "y_fit"))
-    for k, v in CATEGORICAL.items():
-        rows = apply_encoding(rows, enc, k, F.trim(F.col(v)), f"enc_{k}")
-    encoded = [f"enc_{k}_{s}" for k in CATEGORICAL for s in STATS]
-    rows = checkpointed(rows)
-
-    churn_fits = fit_churn(rows, NUMERIC + encoded, min_churners=min_churners)
-    churn = churn_table(spark, churn_fits)
-    rows = checkpointed(predict_churn_frame(rows, churn, NUMERIC + encoded))
-
-    pca_features = NUMERIC + encoded + ["churn_probability"]
-    pca = pca_table(spark, fit_components(rows, pca_features))
-    rows = checkpointed(project_frame(rows, pca, pca_features))
-    pcs = component_names(rows)
-    edges, stats = fit_binned_encoding(rows, pcs, "y_fit", seed=seed)
-    edges, stats = checkpointed(edges), checkpointed(stats)
-    seg_stats = checkpointed(segment_y_stats(rows, "y_fit"))
-    rows = checkpointed(apply_binned_encoding_frame(rows, edges, stats, pcs, seg_stats))
-    binned = [f"{pc}_{s}" for pc in pcs for s in STATS]
-
-    sig = select_significant(rows, encoded + binned, "y_fit")
-    first = {s: sig.get(s, []) + RATIOS + RAW_FIVE for s in trained}
-    fits = fit_ltv(rows, first)
-    retry = {s for s, f in fits.items() if not f["ok"]} | (trained - set(fits))
-    if retry:
-        simpler = {s: [f for f in sig.get(s, []) + RAW_FIVE] for s in retry}
-        again = fit_ltv(rows.where(F.col("segment").isin(sorted(retry))), simpler)
-        for s, f in again.items():
-            if f["ok"]:
-                f["attempt"] = 2
-                fits[s] = f
-    fallback = {}
-    failed = [s for s in trained if s not in fits or not fits[s]["ok"]]
-    if failed:
-        med = exact_quantiles(rows.where(F.col("segment").isin(failed)), "segment", "y_fit",
-                              [0.5], tiebreak="account_id").collect()
-        fallback = {r["segment"]: r["quantile"] for r in med}
-        for s in failed:
-            fits.pop(s, None)
-    coefs = coefficient_table(spark, fits, fallback)
-    rows = predict_ltv_frame(rows, coefs)
-    cap = checkpointed(fit_cap(rows, "prediction"))
-    rows = apply_cap(rows, cap, "prediction")
-    rows = checkpointed(rows)
-    cal_edges, cal = fit_calibration(rows, "capped", "y_fit")
-    rows = apply_calibration_frame(rows, cal_edges, cal)
-    seg_rows = [(s, int(sizes[s]), churn_fits[s]["mode"], float(churn_fits[s]["rate"]))
-                for s in sorted(trained)]
-    segments = spark.createDataFrame(seg_rows, "segment string, rows long, churn_mode string, "
-                                               "churn_rate double")
-    tables = {"segments": segments, "level_encoding": enc, "churn": churn, "pca": pca,
-              "bin_edges": edges, "bin_stats": stats, "segment_stats": seg_stats,
-              "coefficients": coefs, "cap": cap, "calibration_edges": cal_edges,
-              "calibration": cal}
-    return tables, rows
-
-
-# -------------------------------------------------------------- scoring
-def score(panel: DataFrame, model: dict) -> DataFrame:
-    """Route, encode, predict churn and revenue, cap and calibrate."""
-    keyed = with_keys(panel)
-    routed = route_frame(keyed.select("account_id", "key1", "key2", "key3"),
-                         model["segments"].select("segment"))
-    rows = with_ratios(keyed.join(routed, "account_id"))
-    enc = model["level_encoding"]
-    for k, v in CATEGORICAL.items():
-        rows = apply_encoding(rows, enc, k, F.trim(F.col(v)), f"enc_{k}")
-    encoded = [f"enc_{k}_{s}" for k in CATEGORICAL for s in STATS]
-    rows = predict_churn_frame(rows, model["churn"], NUMERIC + encoded)
-    pca_features = NUMERIC + encoded + ["churn_probability"]
-    rows = project_frame(rows, model["pca"], pca_features)
-    pcs = component_names(rows)
-    rows = checkpointed(rows)
-    rows = apply_binned_encoding_frame(rows, model["bin_edges"], model["bin_stats"], pcs,
-                                       model["segment_stats"])
-    rows = predict_ltv_frame(rows, model["coefficients"])
-    rows = apply_cap(rows, model["cap"], "prediction")
-    return apply_calibration_frame(rows, model["calibration_edges"], model["calibration"])
-
-
-def format_scores(scored: DataFrame, run_at, model_created_at, horizon_days: int = 365) -> DataFrame:
-    """History records: tenure, label, calibrated value twice, churn, fixed ranks
-    and category, and the four timestamps."""
-    run = as_datetime(run_at)
-    label = F.when(F.col("segment") == OTHER, F.lit(OTHER)).otherwise(
-        F.concat_ws(" ", F.col("country_key"), F.col("band")))
-    return scored.select(
-        "account_id",
-        (F.col("tenure") / 365.0).alias("tenure_years"),
-        F.col("tenure").cast("int").alias("tenure_days"),
-        label.alias("model_label"),
-        "vertical",
-        F.col("calibrated").alias("ltv"), F.col("calibrated").alias("ltv_2"),
-        F.lit(1).alias("local_rank"), F.lit(1).alias("global_rank"),
-        F.col("churn_probability").alias("churn"),
-        F.lit("churn_90").alias("churn_category"),
-        ts_lit(run).alias("scored_at"), ts_lit(run).alias("updated_at"),
-        ts_lit(run + dt.timedelta(days=horizon_days)).alias("horizon_at"),
-        F.lit(model_created_at).cast("timestamp_ntz").alias("model_created_at"))
-
-
 def log_run(spark, table: str, pipeline: str, model: str, step: str, ok: bool, message: str,
             run_at) -> None:
     row = spark.createDataFrame(
@@ -573,48 +365,6 @@ def logged(spark, root: str, step: str, run_at) -> Iterator[dict]:
 
 
 # ---------------------------------------------------------------- jobs
-def model_root(spark, data_dir, cut, min_rows, given: str | None = None) -> str:
-    """Folder of the versioned models trained on one source folder and cut.
-
-    It is the same in every session, so scoring jobs load the latest committed
-    version instead of retraining.
-    """
-    return given or lasting_table(spark, "models", data_dir, as_datetime(cut).isoformat(), min_rows)
-
-
-def train_ltv_models(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
-                     model_dir: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
-    """Fit the per-segment model stack on the panel at the training cut, save a
-    versioned model and log the run; returns the model's segment table."""
-    root = model_root(spark, data_dir, cut, min_rows, model_dir)
-    with logged(spark, root, "train_ltv_models", run_at) as about:
-        panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 1))
-        tables, _ = train(panel, min_rows)
-        about["model"] = version = save_model(spark, tables, root, run_at)
-    return load_model(spark, root, version)["segments"].withColumn("version", F.lit(version))
-
-
-def _trained_model(spark, data_dir, train_cut, min_rows, root):
-    if not committed_runs(spark, root):
-        panel = checkpointed(build_panel_frame(Sources(spark, data_dir, memoize=True),
-                                               train_cut, 1))
-        tables, _ = train(panel, min_rows)
-        save_model(spark, tables, root, train_cut)
-    return load_model(spark, root)
-
-
-def score_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
-                   min_rows=MIN_SEGMENT_ROWS, model_dir: str | None = None,
-                   history_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
-    """Score every account active at the cut and append the records to the score
-    history as one atomic run; returns the published run."""
-    root = model_root(spark, data_dir, train_cut, min_rows, model_dir)
-    with logged(spark, root, "score_accounts", run_at) as about:
-        model = _trained_model(spark, data_dir, train_cut, min_rows, root)
-        about["model"], created = model["meta"].first()
-        panel = build_panel_frame(Sources(spark, data_dir, memoize=True), cut, 0, with_labels=False)
-        records = format_scores(score(panel, model), run_at, created)
-        return publish(spark, records, history_table or lasting_table(spark, "score_history", data_dir))
 
 
 def publish(spark, records: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
@@ -627,7 +377,7 @@ def publish_scores(spark, data_dir, history_table: str | None = None,
                    run_at=DEFAULT_CUT) -> DataFrame:
     """Format the latest stored score of every account as a new history run and
     publish it atomically (a re-publication of current scores)."""
-    from ledgerlens.streaming.merge import LATEST_SCORE_COLUMNS, SCORE_ORDER
+    from ledgerlens.streaming.merge import SCORE_ORDER
     from ledgerlens.operators.asof import latest_per_key
     hist = Sources(spark, data_dir).score_history
     latest = latest_per_key(hist, ["account_id"], SCORE_ORDER,
@@ -641,15 +391,103 @@ def publish_scores(spark, data_dir, history_table: str | None = None,
     return publish(spark, records, history_table or lasting_table(spark, "score_history", data_dir))
 
 
-def score_new_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
+def holdout_split_frame(parties: DataFrame, share: float = 0.7, seed: int = 17) -> DataFrame:
+    return parties.select("account_id",
+                          (uniform_hash("account_id", seed) < share).alias("is_train"))
+
+
+def holdout_split(spark, data_dir, share=0.7, seed=17) -> DataFrame:
+    """Train/holdout side of each account from a seeded hash of its id (about 70/30)."""
+    return holdout_split_frame(Sources(spark, data_dir).parties, share, seed)
+
+
+def model_root(spark, data_dir, cuts, min_rows, given: str | None = None) -> str:
+    """Folder of the versioned models trained on one source folder and cuts.
+
+    It is the same in every session, so scoring jobs load the latest committed
+    version instead of retraining.
+    """
+    cuts = [cuts] if isinstance(cuts, str) else cuts
+    return given or lasting_table(spark, "segment_models", data_dir, *[as_datetime(c).isoformat() for c in cuts], min_rows)
+
+
+def model_rows(panel: DataFrame) -> DataFrame:
+    """A panel under the names that segment models use; outcomes are null where the panel has none."""
+    def known(c):
+        return F.when(F.col(c) != "None", F.col(c)).otherwise("Unknown")
+
+    outcomes = {"next_year_revenue": "y", "churn_90": "churn_90"}
+    return panel.withColumns(
+        {"panel_row_id": F.col("account_id"), "vertical": known("signup_vertical"), "country": known("country"),
+         "tenure_days": F.col("tenure")}
+        | {new: F.col(c) if c in panel.columns else F.lit(None).cast("double") for new, c in outcomes.items()}
+    ).drop("signup_vertical", "tenure", "y", "season", "cut")
+
+
+def stored_panel(spark, panel: DataFrame) -> DataFrame:
+    """The panel written out and read back: models take many passes over it."""
+    path = work_path(spark, "panel")
+    panel.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def score_records(panel: DataFrame, models: str, run_at) -> DataFrame:
+    """One score history row for each account of a panel, by the newest models of a store."""
+    rows, run = model_rows(panel), as_datetime(run_at)
+    about = rows.select(F.col("account_id").alias("row_id"), "vertical", "country", "tenure_days")
+    label = F.when(F.col("segment") == OTHER, OTHER).otherwise(F.concat_ws(" ", "country", band_expr("tenure_days")))
+    return segment_models.score(rows, models).join(about, "row_id").select(
+        F.col("row_id").alias("account_id"), (F.col("tenure_days") / 365).alias("tenure_years"),
+        F.col("tenure_days").cast("int").alias("tenure_days"), label.alias("model_label"), "vertical", "ltv",
+        F.col("ltv").alias("ltv_2"), F.lit(1).alias("local_rank"), F.lit(1).alias("global_rank"), "churn",
+        F.lit("churn_90").alias("churn_category"), ts_lit(run).alias("scored_at"), ts_lit(run).alias("updated_at"),
+        ts_lit(run + dt.timedelta(days=365)).alias("horizon_at"),
+        ts_lit(segment_models.created_at(panel.sparkSession, models)).alias("model_created_at"))
+
+
+def _train(spark, data_dir, cuts, min_rows, root, created_at) -> int:
+    panel = stored_panel(spark, training_panel_frame(Sources(spark, data_dir, memoize=True), cuts))
+    return segment_models.train(model_rows(panel), root, min_rows, created_at)
+
+
+def _newest_model(spark, data_dir, cuts, min_rows, root, created_at) -> str:
+    """Version of the newest models, trained first where there are none."""
+    if not committed_runs(spark, root):
+        _train(spark, data_dir, cuts, min_rows, root, created_at)
+    return committed_runs(spark, root)[-1]
+
+
+def train_ltv_models(spark, data_dir, cuts=TRAINING_CUTS, min_rows=MIN_SEGMENT_ROWS,
+                     model_dir: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
+    """Fits every segment on all features of the panels at past cuts, saves the models
+    as a new version and logs the run; returns a summary of that version."""
+    root = model_root(spark, data_dir, cuts, min_rows, model_dir)
+    with logged(spark, root, "train_ltv_models", run_at) as about:
+        version = _train(spark, data_dir, cuts, min_rows, root, run_at)
+        about["model"] = str(version)
+    return segment_models.summary(spark, root).where(F.col("model_version") == version)
+
+
+def score_accounts(spark, data_dir, train_cuts=TRAINING_CUTS, cut=DEFAULT_CUT,
+                   min_rows=MIN_SEGMENT_ROWS, model_dir: str | None = None,
+                   history_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
+    """Score every account active at the cut and append the records to the score
+    history as one atomic run; returns the published run."""
+    root = model_root(spark, data_dir, train_cuts, min_rows, model_dir)
+    with logged(spark, root, "score_accounts", run_at) as about:
+        about["model"] = _newest_model(spark, data_dir, train_cuts, min_rows, root, run_at)
+        panel = stored_panel(spark, build_panel_frame(Sources(spark, data_dir, memoize=True), cut, with_labels=False))
+        return publish(spark, score_records(panel, root, run_at),
+                       history_table or lasting_table(spark, "score_history", data_dir))
+
+
+def score_new_accounts(spark, data_dir, train_cuts=TRAINING_CUTS, cut=DEFAULT_CUT,
                        min_rows=MIN_SEGMENT_ROWS, model_dir: str | None = None,
                        history_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
     """Score accounts with tenure up to 90 days never scored before (in the source
     history or in earlier published runs) and append them; a rerun adds nothing."""
-    from ledgerlens.sources.sinks import read_committed
-    from ledgerlens.plans.scores import new_account_frame
     table = history_table or lasting_table(spark, "score_history", data_dir)
-    root = model_root(spark, data_dir, train_cut, min_rows, model_dir)
+    root = model_root(spark, data_dir, train_cuts, min_rows, model_dir)
     with logged(spark, root, "score_new_accounts", run_at) as about:
         src = Sources(spark, data_dir, memoize=True)
         published = read_committed(spark, table)
@@ -657,41 +495,22 @@ def score_new_accounts(spark, data_dir, train_cut=TRAIN_CUT, cut=DEFAULT_CUT,
         if published is not None:
             seen = seen.unionByName(published.select("account_id"))
         spine = new_account_frame(src, cut, seen).select("account_id")
-        model = _trained_model(spark, data_dir, train_cut, min_rows, root)
-        about["model"], created = model["meta"].first()
-        panel = build_panel_frame(src, cut, 0, with_labels=False, spine=spine)
-        records = format_scores(score(panel, model), run_at, created)
-        return publish(spark, records, table)
-
-
-def holdout_split_frame(parties: DataFrame, share: float = 0.7, seed: int = 17) -> DataFrame:
-    return parties.select("account_id",
-                          (uniform_hash("account_id", seed) < share).alias("is_train"))
-
-
-def holdout_split(spark, data_dir, share=0.7, seed=17) -> DataFrame:
-    """Train/holdout side of each account from a seeded hash of its id (about 70/30)."""
-    return holdout_split_frame(Sources(spark, data_dir).parties, share, seed)
+        about["model"] = _newest_model(spark, data_dir, train_cuts, min_rows, root, run_at)
+        panel = stored_panel(spark, build_panel_frame(src, cut, with_labels=False, spine=spine))
+        return publish(spark, score_records(panel, root, run_at), table)
 
 
-def holdout_check(spark, data_dir, cut=TRAIN_CUT, min_rows=MIN_SEGMENT_ROWS,
+def holdout_check(spark, data_dir, cuts=TRAINING_CUTS, min_rows=MIN_SEGMENT_ROWS,
                   metrics_table: str | None = None, run_at=DEFAULT_CUT) -> DataFrame:
-    """Train on hashed 70 percent of the accounts, score the rest and append a
-    per-vertical metric report."""
-    from ledgerlens.plans.evaluation import evaluation_report_frame
-    from ledgerlens.sources.sinks import append_table
+    """Train on hashed 70 percent of the accounts, score the others at the last cut
+    and append a per-vertical metric report."""
     src = Sources(spark, data_dir, memoize=True)
-    panel = build_panel_frame(src, cut, 1)
-    split = holdout_split_frame(src.parties)
-    panel = checkpointed(panel.join(split, "account_id"))
-    tables, _ = train(panel.where(F.col("is_train")), min_rows)
-    model = {k: checkpointed(v) for k, v in tables.items()}
-    scored = score(panel.where(~F.col("is_train")), model)
-    # The scored pairs are written as a table and read back: the report runs
-    # a dozen ordered passes over them, each starting from the plain scan.
-    pairs_path = work_path(spark, "holdout_pairs")
-    scored.select("account_id", "vertical", F.col("calibrated").alias("predicted"),
-                  F.col("y").alias("actual")).write.parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
-    report = evaluation_report_frame(pairs, run_at)
-    return append_table(report, metrics_table or lasting_table(spark, "holdout_metrics", data_dir))
+    panel = stored_panel(spark, training_panel_frame(src, cuts).join(holdout_split_frame(src.parties), "account_id"))
+    models = work_path(spark, "holdout_models")
+    segment_models.train(model_rows(panel.where("is_train").drop("is_train")), models, min_rows)
+    latest = panel.where(~F.col("is_train") & (F.col("cut") == ts_lit(max(map(as_datetime, cuts))))).drop("is_train")
+    # The report takes many ordered passes over the pairs, so they are written first.
+    pairs = stored_panel(spark, score_records(latest, models, run_at).join(latest.select("account_id", "y"), "account_id")
+                         .select("account_id", "vertical", F.col("ltv").alias("predicted"), F.col("y").alias("actual")))
+    return append_table(evaluation_report_frame(pairs, run_at),
+                        metrics_table or lasting_table(spark, "holdout_metrics", data_dir))

@@ -8,7 +8,7 @@ import pytest
 from ledgerlens.operators.linalg import correlation_from_cross, ols_from_moments, t_two_sided_p
 from ledgerlens.operators.moments import centered_moments
 from ledgerlens.plans.modeling import fit_quantile, pca_from_moments, screen, screened_ols
-from ledgerlens.plans.pipeline import fitting_rows
+from ledgerlens.plans.segment_models import fitting_rows
 
 
 def frame(spark, rows):
@@ -84,13 +84,11 @@ def test_t_pvalue():
 
 
 @pytest.mark.parametrize("rest", [3, 4])
-def test_fallback_is_fitted_on_all_rows_at_every_size(spark, rest):
+def test_fallback_is_fitted_on_its_own_rows_at_every_size(spark, rest):
     keys = [("a x new", "a new", "a")] * 12 + [("b x new", "b new", "b")] * rest
-    keyed = spark.createDataFrame([(i, *k) for i, k in enumerate(keys)],
-                                  ["account_id", "key1", "key2", "key3"])
-    rows, sizes = fitting_rows(keyed, min_rows=10, min_train=3)
-    assert sizes == {"a x new": 12, "Other": 12 + rest}
-    assert {r["segment"]: r["count"] for r in rows.groupBy("segment").count().collect()} == sizes
+    keyed = spark.createDataFrame([(i, *k) for i, k in enumerate(keys)], ["row_id", "key1", "key2", "key3"])
+    rows = fitting_rows(keyed, min_rows=10, min_train=3)
+    assert {r["segment"]: r["count"] for r in rows.groupBy("segment").count().collect()} == {"a x new": 12, "Other": rest}
 
 
 def check_loss(x, y, b, tau=0.5):
