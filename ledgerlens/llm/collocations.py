@@ -1,12 +1,11 @@
-"""Frequent phrases of each language, mined from sorted relations of their occurrences.
-
-Texts are dealt into blocks. A block holds the places and numbers of its words,
-sorted by place; a place is skipped after each piece, so that words at adjacent
-places stand together in one piece. Each pass joins a block's phrases at
-adjacent places to phrases that are one word longer, counts them over all
-blocks, and keeps the occurrences of those that are frequent; only these are
-stored and extended further. A phrase can only be frequent if its first and last
-words without the other end are, so nothing is lost.
+"""Frequent phrases of each language, counted in passes over the texts.
+
+Each pass counts phrases that are one word longer than those of the pass before.
+A phrase can only be frequent if its first and last words without the other end
+are, so only such candidates are counted. Which phrases were frequent is sent to
+the workers as a table of bits of a fixed size; two phrases may share a bit, which
+lets a rare candidate through to the counting but never drops one. No text and no
+occurrence is stored, and the memory of a task doesn't depend on how much it reads.
 """
 
 from __future__ import annotations
@@ -15,41 +14,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.llm.documents import read
-from ledgerlens.llm.skew import send_small
 from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, mix, text_buffer
 from ledgerlens.session import work_path
 
-BLOCK_WORDS, CHUNK = 400_000, 1 << 19  # bounds the memory of a task
+CHUNK, HELD, SENT = 1 << 19, 4_000_000, 1 << 17  # bytes of text at once, phrases counted together, rows of a batch
+SPELT = 500_000  # phrases spelt out together
 LONGEST, LEAST, TOP = 5, 100, 2000
 SHARED_IDS = 2_000_000  # 16 MB for each worker
 _PIECE_END, _SPACE = np.zeros(256, bool), np.zeros(256, bool)
 _PIECE_END[list(b".,;:!?\n\v\f\r")] = True
 _SPACE[list(b" \t")] = True
-_WORDS = ("block long, places binary, groups binary, ids binary, vocabulary array<struct<id: long, count: long>>, "
-          "spelling array<struct<id: long, word: string, lang: string, count: long>>")
-_PHRASES = ("block long, places binary, groups binary, ids binary, "
-            "phrases array<struct<id: long, first: long, last: long, count: long>>")
-
-
-def _packed(places: np.ndarray, groups: np.ndarray) -> list[pa.Array]:
-    """One row with an occurrence relation; steps between places compress better than places."""
-    return [pa.array([np.diff(places, prepend=0).astype(np.int32).tobytes()], pa.binary()),
-            pa.array([groups.astype(np.int32).tobytes()], pa.binary())]
-
-
-def _one_list(fields: dict[str, pa.Array]) -> pa.ListArray:
-    rows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _find(texts: pa.Array, langs: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of a chunk, a hash of each with its language, and their places."""
+    """Words of a chunk, a hash of each with its language, and their places; a place is skipped after each piece."""
     data, offsets = text_buffer(texts)
     data = _LOWER[data]
     solid = ~(_PIECE_END | _SPACE)[data]
@@ -63,48 +48,7 @@ def _find(texts: pa.Array, langs: np.ndarray) -> tuple[Words, np.ndarray, np.nda
     pieces = np.cumsum(_PIECE_END[data])[starts] if len(starts) else starts
     new = np.ones(len(starts), np.int64)
     new[1:] += (pieces[1:] != pieces[:-1]) | (words.rows[1:] != words.rows[:-1])
-    salt = langs[words.rows].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return words, words.byte_hashes(starts, ends) ^ salt, np.cumsum(new)
-
-
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of about BLOCK_WORDS words, with each block's different words and their counts."""
-    block = TaskContext.get().partitionId() << 32
-    langs: dict[str, int] = {}
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    known: dict[int, tuple[str, int]] = {}
-    size = end = 0
-
-    def finish() -> pa.RecordBatch:
-        ids, _, groups = distinct(np.concatenate([h for h, _ in held]))
-        texts, own = zip(*(known[i] for i in ids.tolist()))
-        names = pa.array(list(langs), pa.string())
-        counts = {"id": pa.array(ids.view(np.int64)), "count": pa.array(np.bincount(groups).astype(np.int64))}
-        spelling = {"id": counts["id"], "word": pa.array(texts, pa.string()),
-                    "lang": names.take(pa.array(own, pa.int32())), "count": counts["count"]}
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), *_packed(np.concatenate([p for _, p in held]), groups),
-             pa.array([ids.tobytes()], pa.binary()), _one_list(counts), _one_list(spelling)],
-            ["block", "places", "groups", "ids", "vocabulary", "spelling"])
-
-    for part in chunks(batches, limit=CHUNK):
-        own = np.array([langs.setdefault(x, len(langs)) for x in part.column("lang").to_pylist()], np.int64)
-        names = list(langs)
-        salts = np.array([hash_name(x) for x in names], np.uint64)
-        words, hashes, places = _find(part.column("text"), salts[own])
-        if not len(hashes):
-            continue
-        kinds, first, _ = distinct(hashes)
-        for key, i in zip(kinds.tolist(), first.tolist()):
-            if key not in known:
-                known[key] = (words.data[words.starts[i] : words.ends[i]].tobytes().decode(), int(own[words.rows[i]]))
-        held.append((hashes, places + end + 1))
-        end, size = end + 1 + int(places[-1]), size + len(hashes)
-        if size >= BLOCK_WORDS:
-            yield finish()
-            block, held, known, size, end = block + 1, [], {}, 0, 0
-    if held:
-        yield finish()
+    return words, words.byte_hashes(starts, ends) ^ (langs[words.rows] * _STEP), np.cumsum(new)
 
 
 def hash_name(name: str) -> int:
@@ -114,77 +58,134 @@ def hash_name(name: str) -> int:
     return int(Words(data, one[0], *one, one[0]).byte_hashes(*one)[0])
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of a block's occurrences, the group of each, and the ids of the groups."""
-    return (np.cumsum(np.frombuffer(row["places"], np.int32), dtype=np.int64), np.frombuffer(row["groups"], np.int32),
-            np.frombuffer(row["ids"], np.uint64))
-
-
-def _adjacent(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Joins phrases at adjacent places: places and groups of what they form; ids, first and last phrases of the groups."""
-    places, groups, ids = _unpacked(row)
-    near = np.flatnonzero(places[1:] == places[:-1] + 1)
-    pairs, _, joined = distinct(groups[near].astype(np.int64) * len(ids) + groups[near + 1])
-    first, last = ids[pairs // max(len(ids), 1)], ids[pairs % max(len(ids), 1)]
-    return places[near], joined, mix(first * np.uint64(0x9E3779B97F4A7C15) + last), first, last
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            _, groups, ids, _, _ = _adjacent(row)
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray, np.ndarray]]:
+    """The languages, words, hashes and places of each chunk that has words."""
+    salts: dict[str, int] = {}
+    for part in chunks(batches, limit=CHUNK):
+        names = part.column("lang").dictionary_encode()
+        own = [salts.setdefault(x, hash_name(x)) for x in names.dictionary.to_pylist()]
+        found = _find(part.column("text"), np.array(own, np.uint64)[names.indices.to_numpy()])
+        if len(found[1]):
+            yield part.column("lang"), *found
+
+
+def _longer(ids: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """Ids of the phrases of `size` words at each place, from those of one word less."""
+    return mix(ids[: len(hashes) - size + 1] * _STEP + hashes[size - 1 :])
+
+
+def _together(places: np.ndarray, size: int) -> np.ndarray:
+    """Whether the `size` words from each place on stand in one piece."""
+    return places[size - 1 :] - places[: len(places) - size + 1] == size - 1
+
+
+def _has(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    at = ids % np.uint64(8 * len(bits))
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _candidates(hashes: np.ndarray, places: np.ndarray, size: int, bits: np.ndarray | None) -> np.ndarray:
+    """Ids of the phrases of `size` words of a chunk whose two parts of one word less may be frequent."""
+    if size == 1:
+        return hashes
+    if len(hashes) < size:
+        return hashes[:0]
+    ids = hashes
+    for shorter in range(2, size):
+        ids = _longer(ids, hashes, shorter)
+    known = _has(bits, ids)
+    at = np.flatnonzero(known[:-1] & known[1:] & _together(places, size))
+    return mix(ids[at] * _STEP + hashes[at + size - 1])
+
+
+def _count(docs: DataFrame, size: int, bits: np.ndarray | None, least: int) -> DataFrame:
+    """Stores the ids of the frequent phrases of `size` words."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def sums(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        ids, counts = np.unique(np.concatenate(held), return_counts=True)
+        whole = pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts.astype(np.int64))], ["id", "f"])
+        yield from (whole.slice(i, SENT) for i in range(0, len(ids), SENT))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for _, _, hashes, places in _chunks(batches):
+            held.append(_candidates(hashes, places, size, shared.value))
+            if sum(map(len, held)) >= HELD:
+                yield from sums(held)
+                held = []
+        if held:
+            yield from sums(held)
+
+    counts = docs.mapInArrow(run, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
+    return _store(counts.where(F.col("f") >= least).select("id"), "frequent")
+
+
+def _bits(ids: DataFrame, shared_ids: int) -> np.ndarray:
+    """A table of 64 bits for each of `shared_ids`, with those of the given ids set."""
+    size = 64 * max(shared_ids, 1)
+    bits = np.zeros(size // 8, np.uint8)
+    # An id is read as an unsigned number, as the workers do.
+    at = F.pmod(F.pmod("id", F.lit(size)) + F.when(F.col("id") < 0, F.lit(2**64 % size)).otherwise(F.lit(0)), F.lit(size)) + 1
+    pages = ids.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    for r in pages.toLocalIterator():
+        own = np.frombuffer(r.bits, np.uint8)
+        start = (r.page - 1) * len(own)
+        bits[start : start + len(own)] = own[: len(bits) - start]
+    return bits
+
+
+def _spell(words: Words, first: np.ndarray, size: int) -> pa.Array:
+    """The phrases of `size` words that begin with the given words, with single spaces."""
+    parts = []
+    for i in range(size):
+        starts, ends = words.starts[first + i], words.ends[first + i]
+        bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+        at = np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])
+        parts.append(pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(words.data[at])))
+    return pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
+
+
+def _spelt(docs: DataFrame, bits: np.ndarray, least: int, longest: int) -> DataFrame:
+    """Counts the phrases that may be frequent by their spelling: (lang, phrase, f) of those that are."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def sums(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        ids, first, group = distinct(np.concatenate([h[0] for h in held]))
+        counts = np.bincount(group, np.concatenate([h[1] for h in held]), len(ids)).astype(np.int64)
+        langs, phrases = (pa.concat_arrays([h[i] for h in held]).take(pa.array(first)) for i in (2, 3))
+        whole = pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "f"])
+        yield from (whole.slice(i, SENT) for i in range(0, len(ids), SENT))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for langs, words, hashes, places in _chunks(batches):
+            ids = hashes
+            for size in range(1, min(longest, len(hashes)) + 1):
+                ids = ids if size == 1 else _longer(ids, hashes, size)
+                at = np.flatnonzero(_together(places, size) & _has(shared.value, ids))
+                kinds, first, group = distinct(ids[at])
+                held.append((kinds, np.bincount(group, minlength=len(kinds)), langs.take(pa.array(words.rows[at[first]])),
+                             _spell(words, at[first], size)))
+            if sum(len(h[0]) for h in held) >= SPELT:
+                yield from sums(held)
+                held = []
+        if held:
+            yield from sums(held)
+
+    counts = docs.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return _store(counts.where(F.col("f") >= least), "phrases")
+
+
+def _totals(docs: DataFrame) -> DataFrame:
+    """The number of words of each language: lang, n."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, words, _, _ in _chunks(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), row["block"])), pa.array(ids.view(np.int64)),
-                 pa.array(np.bincount(groups, minlength=len(ids)).astype(np.int64))], ["block", "id", "count"])
-
-
-def _keep(row: dict, frequent: np.ndarray, join: bool) -> pa.RecordBatch:
-    """The occurrences of a block, or of its adjacent phrases, whose group is among the sorted frequent ids."""
-    places, groups, ids, first, last = _adjacent(row) if join else (*_unpacked(row), *2 * [_unpacked(row)[2]])
-    at = np.minimum(np.searchsorted(frequent, ids), max(len(frequent) - 1, 0))
-    known = frequent[at] == ids if len(frequent) else np.zeros(len(ids), bool)
-    number = np.cumsum(known) - 1
-    held = known[groups] if len(groups) else np.zeros(0, bool)
-    places, groups = places[held], number[groups[held]]
-    fields = {"id": ids, "first": first, "last": last}
-    found = {k: pa.array(v[known].view(np.int64)) for k, v in fields.items()}
-    found["count"] = pa.array(np.bincount(groups, minlength=int(known.sum())).astype(np.int64))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([row["block"]], pa.int64()), *_packed(places, groups), pa.array([ids[known].tobytes()], pa.binary()),
-         _one_list(found)], ["block", "places", "groups", "ids", "phrases"])
-
-
-def _semi_join(blocks: DataFrame, counts: DataFrame, least: int, join: bool, shared_ids: int) -> DataFrame:
-    """Stores the occurrences of all groups that `counts` (block, id, count) shows to be frequent.
-
-    Up to `shared_ids` frequent ids are sent to all workers. More of them are
-    dealt out, so that each block only gets its own.
-    """
-    frequent = _store(counts.groupBy("id").agg(F.sum("count").alias("f")).where(F.col("f") >= least).select("id"),
-                      "frequent")
-    blocks = blocks.select("block", "places", "groups", "ids")
-    if frequent.count() <= shared_ids:
-        ids = np.sort(np.array([r.id for r in frequent.toLocalIterator()], np.int64).view(np.uint64))
-        shared = blocks.sparkSession.sparkContext.broadcast(ids)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield _keep(row, shared.value, join)
-
-        return _store(blocks.mapInArrow(run, _PHRASES), "occurrences")
+                [langs, pa.array(np.bincount(words.rows, minlength=len(langs)).astype(np.int64))], ["lang", "n"])
 
-    def one(block: pa.Table, own: pa.Table) -> pa.Table:
-        ids = np.sort(own.column("id").to_numpy().view(np.uint64))
-        return pa.Table.from_batches([_keep(row, ids, join) for row in block.to_pylist()], _keep_schema())
-
-    own = counts.join(frequent, "id").select(F.col("block").alias("of"), "id")
-    return _store(blocks.groupBy("block").cogroup(own.groupBy("of")).applyInArrow(one, _PHRASES), "occurrences")
-
-
-def _keep_schema() -> pa.Schema:
-    empty = {"block": 0, "places": b"", "groups": b"", "ids": b""}
-    return _keep(empty, np.zeros(0, np.uint64), False).schema
+    return docs.mapInArrow(run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _store(frame: DataFrame, name: str) -> DataFrame:
@@ -197,33 +198,21 @@ def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST,
          shared_ids: int = SHARED_IDS) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to `longest` words that occur at least `least` times in their language.
 
-    Returns the phrases (words array<long>, f long) and what the words are: id,
-    word, lang and count, once for each block that has the word. A-Z count as
-    a-z; a null text has no words, a null language is 'und'; repeated rows count
-    each time. Words are told apart by 64-bit hashes. Of an empty table, or one
-    without frequent words, the phrases are empty.
+    Returns the phrases (lang, phrase with single spaces, f) and the number of
+    words of each language (lang, n). A-Z count as a-z; a null text has no words, a
+    null language is 'und'; repeated rows count each time. The texts are read
+    `longest` + 2 times. `shared_ids` sets the size of the table of frequent phrases
+    that each worker holds, 8 bytes for each; more phrases than that share its bits,
+    which costs time but changes no result.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    blocks = _store(docs.mapInArrow(_word_blocks, _WORDS), "words")
-    spelling = blocks.select(F.explode("spelling").alias("entry")).select("entry.*")
-    counts = blocks.select("block", F.explode("vocabulary").alias("entry")).select("block", "entry.*")
-    level, phrases = None, None
+    bits, every = None, np.zeros(8 * max(shared_ids, 1), np.uint8)
     for size in range(1, longest + 1):
-        blocks = _semi_join(blocks, counts, least, size > 1, shared_ids)
-        # Counted again by both parts, which tells apart phrases whose ids are equal by chance.
-        found = (blocks.select(F.explode("phrases").alias("phrase")).select("phrase.*").groupBy("id", "first", "last")
-                 .agg(F.sum("count").alias("f")).where(F.col("f") >= least))
-        if level is None:
-            found = found.select("id", F.array("id").alias("words"), "f")
-        else:
-            start = level.select(F.col("id").alias("first"), "words")
-            end = level.select(F.col("id").alias("last"), F.slice("words", -1, 1).alias("_end"))
-            found = found.join(start, "first").join(end, "last").select(
-                "id", F.concat("words", "_end").alias("words"), "f")
-        level = _store(found, "phrases")
-        phrases = phrases.unionByName(level) if phrases else level
-        counts = blocks.select("block", "places", "groups", "ids").mapInArrow(_count, "block long, id long, count long")
-    return phrases.select("words", "f"), spelling
+        bits = _bits(_count(docs, size, bits, least), shared_ids)
+        every |= bits
+        if not bits.any():
+            break
+    return _spelt(docs, every, least, longest), _store(_totals(docs), "totals")
 
 
 def _score(a: str, n: str, l: str, r: str) -> Column:
@@ -233,33 +222,30 @@ def _score(a: str, n: str, l: str, r: str) -> Column:
     return F.call_function("div", above, F.col(l).cast(whole) * F.col(r).cast(whole))
 
 
-def rank(phrases: DataFrame, entries: DataFrame, top: int = TOP) -> DataFrame:
+def rank(phrases: DataFrame, totals: DataFrame, top: int = TOP) -> DataFrame:
     """The `top` phrases of each language whose words stand together more often than their parts would by chance.
 
     A phrase is cut in two where that explains it best: the lowest score of all
     cuts counts. Phrases that only occur inside one longer phrase are left out;
     a phrase that is one word longer shows that already.
     """
-    size = F.size("words")
-    longer = phrases.where(size > 2).select(
-        F.explode(F.array(F.slice("words", F.lit(1), size - 1), F.slice("words", F.lit(2), size - 1))).alias("words"),
-        F.col("f").alias("_f")).groupBy("words").agg(F.max("_f").alias("_f"))
-    open_ones = (phrases.where(size > 1).withColumnRenamed("f", "a").join(longer, "words", "left")
+    def part(size: Column) -> Column:
+        """The first words of a phrase, or the last ones for a negative size."""
+        return F.call_function("substring_index", "phrase", F.lit(" "), size)
+
+    sized = phrases.withColumn("size", F.size(F.split("phrase", " ")))
+    size = F.col("size")
+    longer = sized.where(size > 2).select(
+        "lang", F.explode(F.array(part(size - 1), part(1 - size))).alias("phrase"),
+        F.col("f").alias("_f")).groupBy("lang", "phrase").agg(F.max("_f").alias("_f"))
+    open_ones = (sized.where(size > 1).withColumnRenamed("f", "a").join(longer, ["lang", "phrase"], "left")
                  .where(F.coalesce(F.col("_f") < F.col("a"), F.lit(True))).drop("_f"))
 
-    used = open_ones.select(F.explode("words").alias("id")).distinct()
-    spelt = entries.select("id", "word", "lang").join(send_small(used), "id").dropDuplicates(["id"])
-    texts = (open_ones.select("words", F.posexplode("words").alias("at", "id")).join(spelt, "id").groupBy("words")
-             .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("found"), F.min("lang").alias("lang")))
-    totals = entries.groupBy("lang").agg(F.sum("count").alias("n"))
-    named = texts.select("words", "lang", F.array_join("found.word", " ").alias("phrase")).join(totals, "lang")
-
-    cuts = open_ones.select("words", "a", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
-    cuts = cuts.withColumns({"_left": F.slice("words", F.lit(1), F.col("k")),
-                             "_right": F.slice("words", F.col("k") + 1, size - F.col("k"))})
+    cuts = open_ones.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
+    cuts = cuts.withColumns({"_left": part(F.col("k")), "_right": part(F.col("k") - size)})
     for side, name in (("_left", "l"), ("_right", "r")):
-        cuts = cuts.join(phrases.select(F.col("words").alias(side), F.col("f").alias(name)), side)
-    lowest = (cuts.join(named, "words").withColumn("score", _score("a", "n", "l", "r"))
+        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(side), F.col("f").alias(name)), ["lang", side])
+    lowest = (cuts.join(F.broadcast(totals), "lang").withColumn("score", _score("a", "n", "l", "r"))
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     return (lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

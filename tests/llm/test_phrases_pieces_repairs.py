@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pytest
 
 from ledgerlens.llm import collocations, conversation_repair, piece_codec
 from ledgerlens.llm.tokenizing import tokenizer_file
+from ledgerlens.session import shared_dir
 
 ODD = [None, "", "   ", "\n\n", "one", "a b", "x" * 5000, "tail   gap ", "é🎉 ß ﬁ ①    z", "<s> in </s> text", "▁x ▁ y▁"]
 
@@ -121,6 +123,17 @@ def test_phrases_equal_counts_of_all_phrases(spark):
     assert collocations.rank(*collocations.mine(docs.where("false"), 8)).count() == 0
 
 
+def test_mining_stores_phrases_and_no_texts(spark):
+    """Disk and the rows that tasks hold follow the frequent phrases, not the length of the texts."""
+    rng = random.Random(8)
+    texts = [" ".join(["once more", *(f"{rng.getrandbits(64):x}" for _ in range(400))]) for _ in range(200)]
+    folder = Path(shared_dir(spark).removeprefix("file:"), "ledgerlens", "phrases")
+    before = {f for f in folder.rglob("*") if f.is_file()}
+    phrases, _ = collocations.mine(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"))
+    assert {tuple(r) for r in phrases.collect()} == {("en", p, 200) for p in ("once", "more", "once more")}
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before) < sum(map(len, texts)) / 10
+
+
 _AFTER = {0: {"s": 1, "u": 2}, 1: {"u": 2}, 2: {"a": 3}, 3: {"u": 2}}
 
 
