@@ -1,8 +1,14 @@
 """Panels keep every column of every feature block."""
 
+import contextlib
+import io
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import panel
+from ledgerlens.operators.distinct import distinct_counts
+from ledgerlens.plans import panel, revenue, usage
 from ledgerlens.plans.population import DEFAULT_CUT
 from ledgerlens.sources.tables import Sources
 
@@ -21,3 +27,26 @@ def test_repeated_names_raise(spark):
     one = spark.createDataFrame([(1, 2)], "account_id long, x long")
     with pytest.raises(ValueError, match="x"):
         panel.distinct_names([one, one])
+
+
+def plan_of(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        frame.explain()
+    return out.getvalue()
+
+
+def test_a_task_joins_few_blocks(spark, data_root):
+    """Each sort and aggregation of a stage holds memory until its task ends."""
+    plan = plan_of(panel.build_panel_frame(Sources(spark, f"{data_root}/sf0.001", memoize=True)))
+    assert 0 < len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", plan)) <= 8 and "Aggregate" not in plan
+
+
+def test_distinct_counts_do_not_copy_measures(spark, data_root):
+    """Counts leave out nulls and match plain sets; the measures beside them are aggregated without copies of their rows."""
+    rows = [(k, v, n, n is not None and n % 2 == 0) for k in (1, 2, None) for v in ("a", "b", None, "a") for n in (1, 2, 3, None)]
+    frame = spark.createDataFrame([*rows, (3, None, 1, None)], "k int, v string, n int, even boolean")
+    got = distinct_counts(frame, "k", {"v": "v", "n": "n"}, {"all_": F.lit(True), "even_": F.col("even")}).collect()
+    assert {tuple(r) for r in got} == {(k, 2, 3, 2, 1) for k in (1, 2, None)} | {(3, 0, 1, 0, 0)}
+    src = Sources(spark, f"{data_root}/sf0.001")
+    for block in (revenue.revenue_features_frame(src), usage.recent_usage_frame(src)):
+        assert "Expand" not in plan_of(block)
