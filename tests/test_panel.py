@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.distinct import distinct_counts
-from ledgerlens.plans import panel, revenue, usage
+from ledgerlens.plans import panel, revenue, scores, usage
 from ledgerlens.plans.population import DEFAULT_CUT
 from ledgerlens.sources.tables import Sources
 
@@ -50,3 +50,8 @@ def test_distinct_counts_do_not_copy_measures(spark, data_root):
     src = Sources(spark, f"{data_root}/sf0.001")
     for block in (revenue.revenue_features_frame(src), usage.recent_usage_frame(src)):
         assert "Expand" not in plan_of(block)
+
+
+def test_score_history_is_not_sent_to_every_worker(spark, data_root):
+    plan = plan_of(scores.new_account_frame(Sources(spark, f"{data_root}/sf0.001")))
+    assert re.search(r"SortMergeJoin.*LeftAnti", plan)
