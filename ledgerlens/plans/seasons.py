@@ -85,9 +85,9 @@ def read_seasons(spark: SparkSession, store: str) -> DataFrame:
 
 def panel_seasons(spark: SparkSession, data_dir: str, runs: Iterable[str] = RUNS, store: str | None = None) -> DataFrame:
     """Volume, revenue and outcomes of each account and season after the given runs, in a new store by default."""
-    store = store or work_path(spark, "panel_seasons")
+    store, src = store or work_path(spark, "panel_seasons"), Sources(spark, data_dir, memoize=True)
     for cut in sorted(map(as_datetime, runs)):
-        add_season(Sources(spark, data_dir, memoize=True), store, cut)
+        add_season(src, store, cut)
     return read_seasons(spark, store).select("cut_at", "account_id", "load_count", "load_sum", "trailing_revenue",
                                              "next_year_revenue", "churn_90")
 
