@@ -64,6 +64,14 @@ def test_events_are_told_from_copies_once_for_all_cuts(spark, tmp_path):
         assert dict(map(tuple, label.collect())) == sums and "fee_id" not in plan_of(label)
 
 
+def test_blocks_side_by_side(spark):
+    one = spark.createDataFrame([(1, 2, None), (2, 3, "a")], "account_id long, x int, y string")
+    other = spark.createDataFrame([(2, 0.5), (3, None)], "account_id long, z double")
+    out = panel._side_by_side([one, other])
+    assert out.columns == ["account_id", "x", "y", "z"]
+    assert {tuple(r) for r in out.collect()} == {(1, 2, None, None), (2, 3, "a", 0.5), (3, None, None, None)}
+
+
 def test_score_history_is_not_sent_to_every_worker(spark, data_root):
     plan = plan_of(scores.new_account_frame(Sources(spark, f"{data_root}/sf0.001")))
     assert re.search(r"SortMergeJoin.*LeftAnti", plan)
