@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.distinct import distinct_counts
 from ledgerlens.plans import panel, revenue, scores, usage
 from ledgerlens.plans.population import DEFAULT_CUT
-from ledgerlens.sources.tables import Sources
+from ledgerlens.sources.tables import Sources, events
 
 
 def test_no_block_column_is_lost(spark, data_root):
@@ -64,6 +64,23 @@ def test_events_are_told_from_copies_once_for_all_cuts(spark, tmp_path):
         assert dict(map(tuple, label.collect())) == sums and "fee_id" not in plan_of(label)
 
 
+def test_blocks_go_through_events_of_their_accounts_only(spark, data_root, monkeypatch):
+    """Events of accounts outside the panel, and later ones, are left out before any block sums them."""
+    seen, blocks = {}, panel._blocks
+
+    def watched(src, cut):
+        for name in ("loads", "spends", "fees", "emails", "logins"):
+            seen[name] = {tuple(r) for r in events(src, name, F.lit(True)).select("account_id", F.date_format("ts", "yyyy")).collect()}
+        return blocks(src, cut)
+
+    monkeypatch.setattr(panel, "_blocks", watched)
+    src = Sources(spark, f"{data_root}/sf0.001", memoize=True)
+    accounts = {r.account_id for r in panel.build_panel_frame(src, "2024-01-01 00:00:00").select("account_id").collect()}
+    for name, found in seen.items():
+        assert found and {account for account, _ in found} <= accounts and max(year for _, year in found) < "2024", name
+        assert not {r.account_id for r in src.table(name).select("account_id").collect()} <= accounts
+
+
 def test_blocks_side_by_side(spark):
     one = spark.createDataFrame([(1, 2, None), (2, 3, "a")], "account_id long, x int, y string")
     other = spark.createDataFrame([(2, 0.5), (3, None)], "account_id long, z double")
