@@ -6,25 +6,30 @@ are, so only such candidates are counted. Which phrases were frequent is sent to
 the workers as a table of bits of a fixed size; two phrases may share a bit, which
 lets a rare candidate through to the counting but never drops one. No text and no
 occurrence is stored, and the memory of a task doesn't depend on how much it reads.
+
+Only single words are read as text. A longer phrase is counted by two 64-bit
+numbers, one for its first words and one for its last word, and is spelt by joining
+those once it is known to be frequent.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.llm.documents import read
-from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, mix, text_buffer
+from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, text_buffer
 from ledgerlens.session import work_path
 
 CHUNK, HELD, SENT = 1 << 19, 4_000_000, 1 << 17  # bytes of text at once, phrases counted together, rows of a batch
-SPELT = 500_000  # phrases spelt out together
+SPELT = 500_000  # words spelt out together
+TURN = 13  # bits by which the first words of a phrase are turned before the last one joins them
 LONGEST, LEAST, TOP = 5, 100, 2000
 SHARED_IDS = 2_000_000  # 16 MB for each worker
 _PIECE_END, _SPACE = np.zeros(256, bool), np.zeros(256, bool)
@@ -69,9 +74,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words
             yield part.column("lang"), *found
 
 
-def _longer(ids: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
-    """Ids of the phrases of `size` words at each place, from those of one word less."""
-    return mix(ids[: len(hashes) - size + 1] * _STEP + hashes[size - 1 :])
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Ids of phrases from those of their first words and of their last word."""
+    return (first << np.uint64(TURN) | first >> np.uint64(64 - TURN)) ^ last
+
+
+def _joined_column(first: str, last: str) -> Column:
+    turned = F.shiftleft(first, TURN).bitwiseOR(F.shiftrightunsigned(first, 64 - TURN))
+    return turned.bitwiseXOR(F.col(last))
 
 
 def _together(places: np.ndarray, size: int) -> np.ndarray:
@@ -84,41 +94,41 @@ def _has(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _candidates(hashes: np.ndarray, places: np.ndarray, size: int, bits: np.ndarray | None) -> np.ndarray:
-    """Ids of the phrases of `size` words of a chunk whose two parts of one word less may be frequent."""
-    if size == 1:
-        return hashes
+def _candidates(hashes: np.ndarray, places: np.ndarray, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and last word of the phrases of a chunk whose two parts of one word less may be frequent."""
     if len(hashes) < size:
-        return hashes[:0]
+        return hashes[:0], hashes[:0]
     ids = hashes
     for shorter in range(2, size):
-        ids = _longer(ids, hashes, shorter)
+        ids = _joined(ids[:-1], hashes[shorter - 1 :])
     known = _has(bits, ids)
     at = np.flatnonzero(known[:-1] & known[1:] & _together(places, size))
-    return mix(ids[at] * _STEP + hashes[at + size - 1])
+    return ids[at], hashes[at + size - 1]
 
 
-def _count(docs: DataFrame, size: int, bits: np.ndarray | None, least: int) -> DataFrame:
-    """Stores the ids of the frequent phrases of `size` words."""
+def _count(docs: DataFrame, size: int, bits: np.ndarray, least: int) -> DataFrame:
+    """The frequent phrases of `size` words: ids of the first words and of the last word, and f."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def sums(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        ids, counts = np.unique(np.concatenate(held), return_counts=True)
-        whole = pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts.astype(np.int64))], ["id", "f"])
-        yield from (whole.slice(i, SENT) for i in range(0, len(ids), SENT))
+    def sums(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        first, last = map(np.concatenate, zip(*held))
+        _, at, counts = np.unique(_joined(first, last), return_index=True, return_counts=True)
+        whole = pa.RecordBatch.from_arrays(
+            [pa.array(x.view(np.int64)) for x in (first[at], last[at], counts)], ["first", "last", "f"])
+        yield from (whole.slice(i, SENT) for i in range(0, len(at), SENT))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for _, _, hashes, places in _chunks(batches):
             held.append(_candidates(hashes, places, size, shared.value))
-            if sum(map(len, held)) >= HELD:
+            if sum(len(first) for first, _ in held) >= HELD:
                 yield from sums(held)
                 held = []
         if held:
             yield from sums(held)
 
-    counts = docs.mapInArrow(run, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
-    return _store(counts.where(F.col("f") >= least).select("id"), "frequent")
+    counts = docs.mapInArrow(run, "first long, last long, f long").groupBy("first", "last").agg(F.sum("f").alias("f"))
+    return counts.where(F.col("f") >= least)
 
 
 def _bits(ids: DataFrame, shared_ids: int) -> np.ndarray:
@@ -136,46 +146,44 @@ def _bits(ids: DataFrame, shared_ids: int) -> np.ndarray:
     return bits
 
 
-def _spell(words: Words, first: np.ndarray, size: int) -> pa.Array:
-    """The phrases of `size` words that begin with the given words, with single spaces."""
-    parts = []
-    for i in range(size):
-        starts, ends = words.starts[first + i], words.ends[first + i]
-        bounds = np.concatenate([[0], np.cumsum(ends - starts)])
-        at = np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])
-        parts.append(pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(words.data[at])))
-    return pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
+def _spell(words: Words, at: np.ndarray) -> pa.Array:
+    starts, ends = words.starts[at], words.ends[at]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    places = np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])
+    return pa.StringArray.from_buffers(len(at), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(words.data[places]))
 
 
-def _spelt(docs: DataFrame, bits: np.ndarray, least: int, longest: int) -> DataFrame:
-    """Counts the phrases that may be frequent by their spelling: (lang, phrase, f) of those that are."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
+def _words(docs: DataFrame, least: int) -> DataFrame:
+    """Stores the frequent words of each language: id, lang, phrase, f."""
     def sums(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         ids, first, group = distinct(np.concatenate([h[0] for h in held]))
         counts = np.bincount(group, np.concatenate([h[1] for h in held]), len(ids)).astype(np.int64)
-        langs, phrases = (pa.concat_arrays([h[i] for h in held]).take(pa.array(first)) for i in (2, 3))
-        whole = pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "f"])
+        langs, words = (pa.concat_arrays([h[i] for h in held]).take(pa.array(first)) for i in (2, 3))
+        whole = pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), langs, words, pa.array(counts)],
+                                           ["id", "lang", "phrase", "f"])
         yield from (whole.slice(i, SENT) for i in range(0, len(ids), SENT))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        for langs, words, hashes, places in _chunks(batches):
-            ids = hashes
-            for size in range(1, min(longest, len(hashes)) + 1):
-                ids = ids if size == 1 else _longer(ids, hashes, size)
-                at = np.flatnonzero(_together(places, size) & _has(shared.value, ids))
-                kinds, first, group = distinct(ids[at])
-                held.append((kinds, np.bincount(group, minlength=len(kinds)), langs.take(pa.array(words.rows[at[first]])),
-                             _spell(words, at[first], size)))
+        for langs, words, hashes, _ in _chunks(batches):
+            ids, first, group = distinct(hashes)
+            held.append((ids, np.bincount(group), langs.take(pa.array(words.rows[first])), _spell(words, first)))
             if sum(len(h[0]) for h in held) >= SPELT:
                 yield from sums(held)
                 held = []
         if held:
             yield from sums(held)
 
-    counts = docs.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    return _store(counts.where(F.col("f") >= least), "phrases")
+    counts = docs.mapInArrow(run, "id long, lang string, phrase string, f long").groupBy("id", "lang", "phrase")
+    return _store(counts.agg(F.sum("f").alias("f")).where(F.col("f") >= least), "words")
+
+
+def _spelt(counts: DataFrame, shorter: DataFrame, words: DataFrame) -> DataFrame:
+    """Stores counted phrases with their spelling, from the frequent phrases of one word less and the frequent words."""
+    first = shorter.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("_first"))
+    last = words.select(F.col("id").alias("last"), F.col("phrase").alias("_last"))
+    return _store(counts.join(first, "first").join(last, "last").select(
+        _joined_column("first", "last").alias("id"), "lang", F.concat_ws(" ", "_first", "_last").alias("phrase"), "f"), "phrases")
 
 
 def _totals(docs: DataFrame) -> DataFrame:
@@ -201,18 +209,20 @@ def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST,
     Returns the phrases (lang, phrase with single spaces, f) and the number of
     words of each language (lang, n). A-Z count as a-z; a null text has no words, a
     null language is 'und'; repeated rows count each time. The texts are read
-    `longest` + 2 times. `shared_ids` sets the size of the table of frequent phrases
+    `longest` + 1 times. `shared_ids` sets the size of the table of frequent phrases
     that each worker holds, 8 bytes for each; more phrases than that share its bits,
     which costs time but changes no result.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    bits, every = None, np.zeros(8 * max(shared_ids, 1), np.uint8)
-    for size in range(1, longest + 1):
-        bits = _bits(_count(docs, size, bits, least), shared_ids)
-        every |= bits
+    words = _words(docs, least)
+    found = [words]
+    for size in range(2, longest + 1):
+        bits = _bits(found[-1], shared_ids)
         if not bits.any():
             break
-    return _spelt(docs, every, least, longest), _store(_totals(docs), "totals")
+        found.append(_spelt(_count(docs, size, bits, least), found[-1], words))
+    phrases = functools.reduce(DataFrame.union, found).select("lang", "phrase", "f")
+    return phrases, _store(_totals(docs), "totals")
 
 
 def _score(a: str, n: str, l: str, r: str) -> Column:

@@ -134,6 +134,22 @@ def test_mining_stores_phrases_and_no_texts(spark):
     assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before) < sum(map(len, texts)) / 10
 
 
+def test_tasks_send_the_text_of_single_words_only(spark, monkeypatch):
+    """Rows with text follow the different words, however many longer phrases are frequent."""
+    docs = spark.createDataFrame([("en", "we met at the end of the day")] * 9, "lang string, text string")
+    made, plain = [], type(docs).mapInArrow
+
+    def watched(frame, *args):
+        made.append(plain(frame, *args))
+        return made[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    phrases, _ = collocations.mine(docs, 9)
+    assert {"end of the day", "we met at the end"} <= {r.phrase for r in phrases.collect()}
+    sent = [r.phrase for frame in made if "phrase" in frame.columns for r in frame.collect()]
+    assert set(sent) == set("we met at the end of day".split())
+
+
 _AFTER = {0: {"s": 1, "u": 2}, 1: {"u": 2}, 2: {"a": 3}, 3: {"u": 2}}
 
 
