@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.distinct import distinct_counts
 from ledgerlens.plans import panel, revenue, scores, usage
 from ledgerlens.plans.population import DEFAULT_CUT
-from ledgerlens.sources.tables import Sources, events
+from ledgerlens.sources.tables import EVENT_KEYS, Sources, events
 
 
 def test_no_block_column_is_lost(spark, data_root):
@@ -64,21 +64,24 @@ def test_events_are_told_from_copies_once_for_all_cuts(spark, tmp_path):
         assert dict(map(tuple, label.collect())) == sums and "fee_id" not in plan_of(label)
 
 
-def test_blocks_go_through_events_of_their_accounts_only(spark, data_root, monkeypatch):
-    """Events of accounts outside the panel, and later ones, are left out before any block sums them."""
-    seen, blocks = {}, panel._blocks
-
-    def watched(src, cut):
-        for name in ("loads", "spends", "fees", "emails", "logins"):
-            seen[name] = {tuple(r) for r in events(src, name, F.lit(True)).select("account_id", F.date_format("ts", "yyyy")).collect()}
-        return blocks(src, cut)
-
-    monkeypatch.setattr(panel, "_blocks", watched)
-    src = Sources(spark, f"{data_root}/sf0.001", memoize=True)
-    accounts = {r.account_id for r in panel.build_panel_frame(src, "2024-01-01 00:00:00").select("account_id").collect()}
-    for name, found in seen.items():
-        assert found and {account for account, _ in found} <= accounts and max(year for _, year in found) < "2024", name
-        assert not {r.account_id for r in src.table(name).select("account_id").collect()} <= accounts
+def test_blocks_go_through_events_of_their_accounts_only(spark, monkeypatch):
+    """Events of accounts that aren't active, and later ones, are left out before any block sums them."""
+    rows = spark.createDataFrame([(1, 7, "2023-12-01"), (2, 7, "2024-05-01"), (3, 8, "2022-01-01")], "id long, account_id long, day string")
+    rows = rows.selectExpr("id", "account_id", "cast(day AS timestamp_ntz) AS ts", "1 AS party_type", "2 AS status_category", "5.00 AS amount")
+    src, begun, seen = Sources(spark, "nowhere", memoize=True), "timestamp_ntz '2021-01-01'", {}
+    for name, key in EVENT_KEYS.items():
+        src.replace(name, rows.withColumnRenamed("id", key))
+    src.replace("parties", spark.createDataFrame([(7,), (8,)], "account_id long").selectExpr(
+        "account_id", "1 AS party_type", "true AS is_receiver", f"{begun} AS registered_at", f"{begun} AS first_load_at"))
+
+    def blocks(own, _):
+        seen.update({name: [r[0] for r in events(own, name, F.lit(True)).select(key).collect()] for name, key in EVENT_KEYS.items()})
+        return [events(own, "fees", F.lit(True)).groupBy("account_id").agg(F.count("fee_id").alias("fees"))]
+
+    monkeypatch.setattr(panel, "_blocks", blocks)
+    out = panel.build_panel_frame(src, "2024-01-01 00:00:00", with_labels=False)
+    assert [tuple(r) for r in out.select("account_id", "fees").collect()] == [(7, 1)]
+    assert seen == {name: [1] for name in EVENT_KEYS}
 
 
 def test_blocks_side_by_side(spark):
