@@ -27,7 +27,7 @@ from ledgerlens.llm.documents import read
 from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, text_buffer
 from ledgerlens.session import work_path
 
-CHUNK, HELD, SENT = 1 << 19, 4_000_000, 1 << 17  # bytes of text at once, phrases counted together, rows of a batch
+CHUNK, HELD, SENT = 1 << 19, 1 << 19, 1 << 17  # bytes of text at once, phrases counted together, rows of a batch
 SPELT = 500_000  # words spelt out together
 TURN = 13  # bits by which the first words of a phrase are turned before the last one joins them
 LONGEST, LEAST, TOP = 5, 100, 2000
@@ -107,7 +107,10 @@ def _candidates(hashes: np.ndarray, places: np.ndarray, size: int, bits: np.ndar
 
 
 def _count(docs: DataFrame, size: int, bits: np.ndarray, least: int) -> DataFrame:
-    """The frequent phrases of `size` words: ids of the first words and of the last word, and f."""
+    """The frequent phrases of `size` words: ids of the first words and of the last word, and f.
+
+    Python counts few phrases at once and so needs little memory; Spark adds up the counts of a task before it sends them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def sums(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:

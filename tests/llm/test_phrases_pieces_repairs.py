@@ -6,12 +6,14 @@ All texts and chat turns are made up for these tests.
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ledgerlens.llm import collocations, conversation_repair, piece_codec
@@ -134,6 +136,29 @@ def test_mining_stores_phrases_and_no_texts(spark):
     assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before) < sum(map(len, texts)) / 10
 
 
+def test_counting_takes_little_memory_however_many_phrases_differ(spark, monkeypatch):
+    docs = spark.createDataFrame([("one two", "en")], "text string, lang string")
+    tasks, plain = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda frame, run, *args: tasks.append(run) or plain(frame, run, *args))
+    collocations._count(docs, 2, np.full(1 << 16, 255, np.uint8), 100)
+    rng, texts, length = np.random.default_rng(4), 80, 50_000
+
+    def batches():
+        for _ in range(texts):
+            letters = rng.integers(97, 123, (length, 7), np.uint8)  # made-up words of six letters
+            letters[:, 6] = 32
+            yield pa.RecordBatch.from_pydict({"text": [letters.tobytes().decode()], "lang": ["en"]})
+
+    tracemalloc.start()
+    try:
+        counted = sum(pc.sum(batch.column("f")).as_py() for batch in tasks[0](batches()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == texts * (length - 1)
+    assert peak < 128 << 20
+
+
 def test_tasks_send_the_text_of_single_words_only(spark, monkeypatch):
     """Rows with text follow the different words, however many longer phrases are frequent."""
     docs = spark.createDataFrame([("en", "we met at the end of the day")] * 9, "lang string, text string")
