@@ -27,8 +27,8 @@ from ledgerlens.llm.documents import read
 from ledgerlens.llm.words import _LOWER, Words, chunks, distinct, text_buffer
 from ledgerlens.session import work_path
 
-CHUNK, HELD, SENT = 1 << 19, 1 << 19, 1 << 17  # bytes of text at once, phrases counted together, rows of a batch
-SPELT = 500_000  # words spelt out together
+CHUNK, HELD, SENT = 1 << 18, 1 << 18, 1 << 17  # bytes of text at once, phrases counted together, rows of a batch
+SPELT = 1 << 17  # words spelt out together
 TURN = 13  # bits by which the first words of a phrase are turned before the last one joins them
 LONGEST, LEAST, TOP = 5, 100, 2000
 SHARED_IDS = 2_000_000  # 16 MB for each worker
