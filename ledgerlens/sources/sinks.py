account_day_ledger: sum the touched months once for all streams

Symptom: account_day_ledger summed the same months up again after every batch, so loads were read three times and spends twice on a new ledger.
Evidence: On tables of 0.01 GB it read 1,022,812 rows and shuffled 35 MB over 20 exchanges; the plans held three sums over the stored events.
Fix: Batches only store their events; once all streams are read, the months of batches without a marker are summed once and the batches marked. A first batch of a kind isn't kept in memory, as there are no earlier events to search.
Effect: at 1 GB of input CPU 971 -> 606 s, shuffle 3.59 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3903 -> 2388 s, shuffle 21.81 -> 13.22 GB, spill 4.34 -> 2.93 GB, read 19.57 -> 8.74 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 1225 -> 1225 MB; with hot keys, at 1 GB of input CPU 899 -> 619 s, shuffle 3.24 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.38 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -32,6 +32,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in a folder, none if it doesn't exist."""
+    fs, p = _hadoop_fs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def write_marker(spark: SparkSession, folder: str) -> None:
     fs, p = _hadoop_fs(spark, folder.rstrip("/") + "/" + MARKER)
     fs.create(p, True).close()

@@ -1,22 +1,24 @@
 """A daily ledger for each account, kept up to date from three streams.
 
-Every batch first stores its new events, each id once, in a folder of its own.
-Then the months that it touches are summed up again from the stored events and
-replace the old ones, so a late row corrects its day however old that is. A
-batch that is run again after a stop writes the same folder and the same months.
+Every batch stores its new events, each id once, in a folder of its own. Once all
+streams are read, the months that new batches touch are summed up again from the
+stored events and replace the old ones, so a late row corrects its day however old
+that is. Batches in the sums get a marker; after a stop, those without one are
+summed next time. A batch that is run again writes the same folder.
 Months keep the folders few; days would rewrite less, at thirty times as many.
 Batches of the three streams follow one another: one job keeps a ledger.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import work_path
-from ledgerlens.sources.sinks import path_exists
+from ledgerlens.sources.sinks import MARKER, names_in, path_exists, write_marker
 from ledgerlens.streaming import schemas
 from ledgerlens.streaming.ingest import open_stream
 
@@ -36,16 +38,16 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update(folder: str, kind: str) -> Callable[[DataFrame, int], None]:
-    """Adds a batch of raw rows of one kind to the ledger in `folder`."""
+    """Stores a batch of raw rows of one kind for the ledger in `folder`; `sum_months` brings them into it."""
     _, key, counted = KINDS[kind]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.where(counted).dropDuplicates([key]).select(
             F.col(key).alias("event_id"), "account_id", F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"),
-            F.to_date("ts").alias("day"), F.trunc(F.to_date("ts"), "month").alias("month")).persist()
-        months = [r.month for r in new.select("month").distinct().collect()]  # the calendar bounds them
-        if path_exists(spark, f"{folder}/events"):
+            F.to_date("ts").alias("day"), F.trunc(F.to_date("ts"), "month").alias("month"))
+        if path_exists(spark, f"{folder}/events/kind={kind}"):
+            months = [r.month for r in new.persist().select("month").distinct().collect()]  # the calendar bounds them
             # Copies of an event have its time, so only the batch's months are searched for them.
             earlier = _stored(spark, folder).where((F.col("kind") == kind) & (F.col("batch") < batch_id)
                                                    & F.col("month").isin(months))
@@ -55,24 +57,42 @@ def update(folder: str, kind: str) -> Callable[[DataFrame, int], None]:
         (fresh.select("event_id", "account_id", "day", "amount", "month").hint("rebalance", "month").write.mode("overwrite")
          .partitionBy("month").parquet(f"{folder}/events/kind={kind}/batch={batch_id}"))
         new.unpersist()
-        sums = []
-        for name in KINDS:
-            own = F.col("kind") == name
-            sums += [F.count(F.when(own, 1)).alias(f"{name}_count"),
-                     F.coalesce(F.sum(F.when(own, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias(f"{name}_sum")]
-        (_stored(spark, folder).where(F.col("month").isin(months)).groupBy("account_id", "day", "month").agg(*sums)
-         .hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(f"{folder}/ledger"))
 
     return run
 
 
+def sum_months(spark: SparkSession, folder: str) -> None:
+    """Sums up again each month of batches that aren't in the ledger yet, once for all of them."""
+    batches, months = [], set()
+    for kind in KINDS:
+        for name in names_in(spark, f"{folder}/events/kind={kind}"):
+            batch = f"{folder}/events/kind={kind}/{name}"
+            parts = names_in(spark, batch) if name.startswith("batch=") else [MARKER]
+            if MARKER not in parts:
+                batches.append(batch)
+                months |= {p.removeprefix("month=") for p in parts if p.startswith("month=")}
+    if not batches:
+        return
+    days = [dt.date.fromisoformat(m) for m in sorted(months) if m[0].isdigit()]  # events without a time have no month
+    sums = []
+    for name in KINDS:
+        own = F.col("kind") == name
+        sums += [F.count(F.when(own, 1)).alias(f"{name}_count"),
+                 F.coalesce(F.sum(F.when(own, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias(f"{name}_sum")]
+    (_stored(spark, folder).where(F.col("month").isin(days)).groupBy("account_id", "day", "month").agg(*sums)
+     .hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(f"{folder}/ledger"))
+    for batch in batches:
+        write_marker(spark, batch)
+
+
 def consume(spark: SparkSession, sources: dict[str, str], folder: str, max_files_per_trigger: int | None = None) -> None:
     """Brings the ledger in `folder` up to date with all that lies in the sources, by kind, and stops."""
     for kind, source in sources.items():
         stream = open_stream(spark, source, KINDS[kind][0], max_files_per_trigger)
         (stream.writeStream.foreachBatch(update(folder, kind)).option("checkpointLocation", f"{folder}/progress/{kind}")
          .trigger(availableNow=True).start().awaitTermination())
+    sum_months(spark, folder)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
